@@ -72,3 +72,27 @@ def random_int_column(spark: SparkSession, tables_dir: str, lo: int = 1, hi: int
     value = random_int(F.col("run_id"), lo, hi, seed)
     return ids.select("run_id", value.alias("value")).withColumn(
         "coin", F.when(F.col("value") % 2 == 1, "heads").otherwise("tails"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what these queries return.
+SEEDED_RUN_NUMBERS_SQL = """
+SELECT run_id, value, CASE WHEN value % 2 = 1 THEN 'heads' ELSE 'tails' END AS coin
+FROM (SELECT run_id,
+             CAST(CAST(('0x' || substr(md5('42:' || CAST(run_id AS VARCHAR)), 1, 16)) AS UBIGINT) % 100 + 1 AS INTEGER)
+               AS value
+      FROM (SELECT DISTINCT run_id FROM workflow_runs))
+"""
+
+MEMOIZED_RESULTS_SQL = """
+WITH f AS (SELECT cache_key, request_id AS first_id, input_text AS first_input FROM step_requests
+           QUALIFY row_number() OVER (PARTITION BY cache_key ORDER BY requested_at, request_id) = 1)
+SELECT r.request_id, r.cache_key, NOT (m.cache_key IS NULL AND r.request_id = f.first_id) AS hit,
+       CASE WHEN m.cache_key IS NOT NULL THEN m.output ELSE upper(f.first_input) END AS output
+FROM step_requests r JOIN f USING (cache_key) LEFT JOIN memo_entries m USING (cache_key)
+"""
+
+RETAGGED_MANIFESTS_SQL = """
+SELECT manifest_id, CAST(len(regexp_extract_all(text, 'v[0-9]+\\.[0-9]+\\.[0-9]+')) AS INTEGER) AS replaced,
+       regexp_replace(text, 'v[0-9]+\\.[0-9]+\\.[0-9]+', 'v9.9.9', 'g') AS text
+FROM manifests
+"""

@@ -224,3 +224,139 @@ def stage_handoff(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out = out_dir or fresh_dir(spark, "stage")
     save_stage(_patients(spark, tables_dir), f"{out}/patients")
     return load_stage(spark.newSession(), f"{out}/patients")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the classifier queries return.
+_CHECK_SCORES_SQL = """
+  SELECT row_id, outcome AS label,
+         CAST(0.035 AS DOUBLE) * (CAST(glucose AS DOUBLE) - CAST(120 AS DOUBLE))
+         + CAST(0.09 AS DOUBLE) * (bmi - CAST(32 AS DOUBLE))
+         + CAST(0.03 AS DOUBLE) * (CAST(age AS DOUBLE) - CAST(33 AS DOUBLE))
+         + CAST(0.1 AS DOUBLE) * (CAST(pregnancies AS DOUBLE) - CAST(4 AS DOUBLE))
+         + CAST(-0.5 AS DOUBLE) AS margin
+  FROM patients
+  WHERE glucose IS NOT NULL AND bmi IS NOT NULL AND age IS NOT NULL AND pregnancies IS NOT NULL
+    AND outcome IS NOT NULL"""
+
+_CHECK_PREDICTIONS_SQL = f"""
+  SELECT row_id, label, margin, 1.0 / (1.0 + exp(-margin)) AS probability,
+         CAST(CASE WHEN margin > 0 THEN 1 ELSE 0 END AS INTEGER) AS prediction
+  FROM ({_CHECK_SCORES_SQL})"""
+
+CHECK_MODEL_LABELS_SQL = f"SELECT row_id, margin, prediction FROM ({_CHECK_PREDICTIONS_SQL})"
+
+CHECK_MODEL_PROBABILITIES_SQL = f"SELECT row_id, probability FROM ({_CHECK_PREDICTIONS_SQL})"
+
+CHECK_MODEL_ACCURACY_SQL = f"""
+SELECT count(*) AS n, count(*) FILTER (WHERE prediction = label) AS correct,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE prediction = label)) / count(*) END AS accuracy
+FROM ({_CHECK_PREDICTIONS_SQL})
+"""
+
+CHECK_MODEL_REPORT_SQL = f"""
+WITH c AS (
+  SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+         count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+         count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn
+  FROM ({_CHECK_PREDICTIONS_SQL})),
+m AS (
+  SELECT *, tp + fp + fn + tn AS total,
+    CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1,
+    CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r1,
+    CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0,
+    CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0,
+    tp + fn + fp > 0 AS seen1, tn + fp + fn > 0 AS seen0
+  FROM c),
+f AS (
+  SELECT *, CASE WHEN p1 + r1 = 0 THEN 0.0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1_1,
+            CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f1_0,
+            CAST(seen0 AS INTEGER) + CAST(seen1 AS INTEGER) AS k
+  FROM m)
+SELECT '0' AS row, p0 AS precision, r0 AS recall, f1_0 AS f1, tn + fp AS support FROM f WHERE seen0
+UNION ALL SELECT '1', p1, r1, f1_1, tp + fn FROM f WHERE seen1
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN total = 0 THEN 0.0 ELSE (tp + tn) / total END, total FROM f
+UNION ALL SELECT 'macro avg',
+  CASE WHEN k = 0 THEN 0.0 ELSE ((CASE WHEN seen0 THEN p0 ELSE 0 END) + (CASE WHEN seen1 THEN p1 ELSE 0 END)) / k END,
+  CASE WHEN k = 0 THEN 0.0 ELSE ((CASE WHEN seen0 THEN r0 ELSE 0 END) + (CASE WHEN seen1 THEN r1 ELSE 0 END)) / k END,
+  CASE WHEN k = 0 THEN 0.0 ELSE ((CASE WHEN seen0 THEN f1_0 ELSE 0 END) + (CASE WHEN seen1 THEN f1_1 ELSE 0 END)) / k END,
+  total FROM f
+UNION ALL SELECT 'weighted avg',
+  CASE WHEN total = 0 THEN 0.0 ELSE (p0 * (tn + fp) + p1 * (tp + fn)) / total END,
+  CASE WHEN total = 0 THEN 0.0 ELSE (r0 * (tn + fp) + r1 * (tp + fn)) / total END,
+  CASE WHEN total = 0 THEN 0.0 ELSE (f1_0 * (tn + fp) + f1_1 * (tp + fn)) / total END,
+  total FROM f
+"""
+
+_SCORE_COUNTS_SQL = f"""
+  SELECT probability AS score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM ({_CHECK_PREDICTIONS_SQL}) GROUP BY probability"""
+
+CHECK_MODEL_ROC_AREA_SQL = f"""
+WITH s AS ({_SCORE_COUNTS_SQL}),
+r AS (SELECT score, pos, neg, sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_neg FROM s),
+a AS (SELECT sum(pos * (2 * cum_neg - neg)) AS twice, sum(pos) AS p, sum(neg) AS n FROM r)
+SELECT CASE WHEN p > 0 AND n > 0 THEN twice / (2.0 * p * n) END AS auc FROM a
+"""
+
+CHECK_MODEL_ROC_POINTS_SQL = f"""
+WITH s AS ({_SCORE_COUNTS_SQL}),
+tot AS (SELECT sum(pos) AS p, sum(neg) AS n FROM s),
+r AS (SELECT score, pos, neg,
+             sum(pos) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+             sum(neg) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+             row_number() OVER (ORDER BY score DESC) AS i,
+             lead(pos) OVER (ORDER BY score DESC) AS next_pos, lead(neg) OVER (ORDER BY score DESC) AS next_neg
+      FROM s),
+k AS (SELECT score, tp, fp FROM r
+      WHERE NOT (i > 1 AND next_pos IS NOT NULL AND next_pos = pos AND next_neg = neg)),
+pts AS (SELECT CAST('inf' AS DOUBLE) AS threshold, 0 AS tp, 0 AS fp, 0 AS j
+        UNION ALL SELECT score, tp, fp, row_number() OVER (ORDER BY score DESC) FROM k)
+SELECT CAST(j + 1 AS INTEGER) AS pos, threshold,
+       CASE WHEN tot.n = 0 THEN CAST('nan' AS DOUBLE) ELSE fp / tot.n END AS fpr,
+       CASE WHEN tot.p = 0 THEN CAST('nan' AS DOUBLE) ELSE tp / tot.p END AS tpr
+FROM pts, tot
+"""
+
+CHECK_MODEL_ALIGNED_SQL = f"SELECT row_id, label, prediction FROM ({_CHECK_PREDICTIONS_SQL})"
+
+FEATURE_ARRAYS_SQL = """
+SELECT row_id,
+       [CAST(pregnancies AS DOUBLE), CAST(glucose AS DOUBLE), CAST(blood_pressure AS DOUBLE),
+        CAST(skin_thickness AS DOUBLE), CAST(insulin AS DOUBLE), bmi, pedigree, CAST(age AS DOUBLE)] AS features,
+       outcome AS label
+FROM patients
+"""
+
+_COMPLETE_PATIENTS_SQL = """
+  SELECT * FROM patients
+  WHERE pregnancies IS NOT NULL AND glucose IS NOT NULL AND blood_pressure IS NOT NULL
+    AND skin_thickness IS NOT NULL AND insulin IS NOT NULL AND bmi IS NOT NULL AND pedigree IS NOT NULL
+    AND age IS NOT NULL AND outcome IS NOT NULL"""
+
+_SPLIT_SQL = f"""
+  SELECT *, CASE WHEN row_number() OVER (ORDER BY md5('42:' || CAST(row_id AS VARCHAR)), row_id)
+                      <= ceil(0.2 * count(*) OVER ()) THEN 'test' ELSE 'train' END AS split
+  FROM ({_COMPLETE_PATIENTS_SQL})"""
+
+HASH_SPLIT_SQL = f"SELECT row_id, split FROM ({_SPLIT_SQL})"
+
+_FEATURE_NAMES = ("pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi", "pedigree", "age")
+
+TRAINING_SCALER_SQL = f"""
+WITH t AS (SELECT * FROM ({_SPLIT_SQL}) WHERE split = 'train')
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, avg(CAST({f} AS DOUBLE)) AS mean, "
+    f"CASE WHEN stddev_pop(CAST({f} AS DOUBLE)) = 0 THEN 1.0 ELSE stddev_pop(CAST({f} AS DOUBLE)) END AS scale FROM t"
+    for f in _FEATURE_NAMES)
+
+SCALED_SPLITS_SQL = f"""
+WITH s AS ({_SPLIT_SQL}),
+st AS ({TRAINING_SCALER_SQL})
+SELECT s.row_id, s.split, """ + ", ".join(
+    f"(CAST(s.{f} AS DOUBLE) - (SELECT mean FROM st WHERE feature = '{f}')) / "
+    f"(SELECT scale FROM st WHERE feature = '{f}') AS {f}" for f in _FEATURE_NAMES) + " FROM s"
+
+DISTINCT_PATIENTS_SQL = "SELECT DISTINCT * FROM patients"
+
+PATIENTS_SQL = "SELECT * FROM patients"

@@ -83,3 +83,124 @@ def alert_remediation_trigger(spark: SparkSession, tables_dir: str, out_dir: str
     """Ordered response steps for each accepted alert from the landed stream."""
     out = out_dir or fresh_dir(spark, "alert-steps")
     return S.alert_remediation_stream(spark, tables_dir, out, glob=FEED_FILE)
+
+
+# Reference SQL (DuckDB, tables as views) stating what the webhook queries return.
+def _typed(path: str, kind: str = "VARCHAR", doc: str = "body") -> str:
+    if kind == "VARCHAR":
+        return f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN json_extract_string({doc}, '{path}') END"
+    return f"CASE WHEN json_type({doc}, '{path}') = 'BIGINT' THEN CAST(json_extract({doc}, '{path}') AS BIGINT) END"
+
+
+_DELIVERIES_SQL = "SELECT DISTINCT ON (event_id) * FROM webhook_events"
+_IS_OBJECT = "(json_valid(body) AND json_type(body) = 'OBJECT')"
+_IS_ARRAY = "(json_valid(body) AND json_type(body) = 'ARRAY')"
+
+_PR_FIELDS_SQL = f"""
+  SELECT event_id, received_at, coalesce({_IS_OBJECT}, false) AS valid,
+         CASE WHEN {_IS_OBJECT} THEN {_typed('$.action')} END AS action,
+         CASE WHEN {_IS_OBJECT} THEN {_typed('$.pull_request.number', 'BIGINT')} END AS pr_number,
+         CASE WHEN {_IS_OBJECT} THEN {_typed('$.pull_request.title')} END AS title,
+         CASE WHEN {_IS_OBJECT} THEN {_typed('$.pull_request.state')} END AS state,
+         CASE WHEN {_IS_OBJECT} THEN {_typed('$.pull_request.base.ref')} END AS base_ref,
+         CASE WHEN {_IS_OBJECT} THEN {_typed('$.pull_request.head.sha')} END AS head_sha,
+         CASE WHEN {_IS_OBJECT} THEN {_typed('$.repository.full_name')} END AS repo
+  FROM ({_DELIVERIES_SQL}) WHERE source = 'github' AND event_name = 'example'"""
+
+PULL_REQUEST_RECORDS_SQL = _PR_FIELDS_SQL
+
+_ACCEPTED_PR_SQL = f"""
+  SELECT * FROM ({_PR_FIELDS_SQL})
+  WHERE action IN ('opened', 'edited', 'reopened', 'synchronize') AND state = 'open' AND base_ref = 'main'"""
+
+ACCEPTED_PULL_REQUESTS_SQL = f"SELECT event_id, action, pr_number FROM ({_ACCEPTED_PR_SQL})"
+
+_PARAMETERS_SQL = f"""
+  SELECT event_id, title AS pr_title, pr_number, substr(head_sha, 1, 7) AS short_sha,
+         'github-doubler-test-' || CAST(pr_number AS VARCHAR) || '-' || substr(head_sha, 1, 7) AS run_name
+  FROM ({_ACCEPTED_PR_SQL})"""
+
+PULL_REQUEST_PARAMETERS_SQL = _PARAMETERS_SQL
+
+FIRST_RUN_PER_NAME_SQL = f"""
+SELECT run_name, event_id, pr_number, pr_title, short_sha,
+       [{{'input': '2', 'expected': '4'}}, {{'input': '4', 'expected': '8'}}, {{'input': '0', 'expected': '0'}}] AS cases
+FROM ({_PARAMETERS_SQL})
+QUALIFY row_number() OVER (PARTITION BY run_name ORDER BY event_id) = 1
+"""
+
+RUN_NAME_REPEATS_SQL = f"""
+SELECT run_name, min(event_id) AS event_id, count(*) - 1 AS dropped FROM ({_PARAMETERS_SQL}) GROUP BY run_name
+"""
+
+_ALERTS_SQL = f"""
+  SELECT event_id, body,
+         CASE WHEN {_IS_OBJECT} THEN {_typed('$.status')} END AS status,
+         CASE WHEN {_IS_OBJECT} THEN {_typed('$.commonLabels.severity')} END AS severity,
+         CASE WHEN {_IS_OBJECT} THEN {_typed('$.commonLabels.alertname')} END AS alertname,
+         CASE WHEN {_IS_OBJECT} AND json_type(body, '$.alerts') = 'ARRAY'
+              THEN CAST(json_array_length(body, '$.alerts') AS INTEGER) ELSE 0 END AS alerts
+  FROM ({_DELIVERIES_SQL}) WHERE source = 'alertmanager' AND event_name = 'notify'"""
+
+_PASSING_ALERTS_SQL = f"""
+  SELECT * FROM ({_ALERTS_SQL})
+  WHERE status = 'firing' AND severity = 'critical' AND alertname = 'CryptoMinerDetected'"""
+
+PASSING_ALERTS_SQL = f"SELECT event_id, alerts FROM ({_PASSING_ALERTS_SQL})"
+
+_FIRST_ALERT_SQL = f"""
+  SELECT event_id, {_typed('$.alerts[0].labels.pod')} AS pod, {_typed('$.alerts[0].labels.namespace')} AS namespace,
+         {_typed('$.alerts[0].labels.instance')} AS instance, {_typed('$.alerts[0].labels.container')} AS container
+  FROM ({_PASSING_ALERTS_SQL}) WHERE alerts > 0"""
+
+FIRST_ALERT_LABELS_SQL = _FIRST_ALERT_SQL
+
+RESPONSE_STEPS_SQL = f"""
+WITH f AS ({_FIRST_ALERT_SQL}),
+s AS (SELECT * FROM (VALUES (1, 'capture-pod-data', NULL), (2, 'isolate-pod', NULL), (3, 'scan-image', NULL),
+                            (4, 'notify-team', NULL), (5, 'escalate', 'scan-image not Succeeded'),
+                            (6, 'cordon-node', NULL)) AS v(step_no, step, condition))
+SELECT f.event_id, CAST(s.step_no AS INTEGER) AS step_no, s.step, f.pod, f.namespace, f.instance, f.container,
+       CAST(s.condition AS VARCHAR) AS condition
+FROM f CROSS JOIN s
+"""
+
+
+def _instant(expr: str) -> str:
+    parsed = (f"CASE WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z') "
+              f"THEN try_strptime({expr}, '%Y-%m-%dT%H:%M:%SZ') END")
+    return f"CASE WHEN year({parsed}) > 1 THEN CAST({parsed} AS TIMESTAMP) END"
+
+
+ALERT_FIELDS_SQL = f"""
+SELECT event_id, {_typed('$.status')} AS status, {_typed('$.commonLabels.severity')} AS severity,
+       {_typed('$.commonLabels.alertname')} AS alertname,
+       CASE WHEN json_type(body, '$.alerts') = 'ARRAY' THEN CAST(json_array_length(body, '$.alerts') AS INTEGER)
+            ELSE 0 END AS n_alerts,
+       {_instant(_typed('$.alerts[0].startsAt'))} AS first_starts_at,
+       {_instant(_typed('$.alerts[0].endsAt'))} AS first_ends_at
+FROM ({_DELIVERIES_SQL}) WHERE source = 'alertmanager' AND {_IS_OBJECT}
+"""
+
+ALERT_ITEMS_SQL = f"""
+WITH d AS (SELECT event_id, body FROM ({_DELIVERIES_SQL})
+           WHERE source = 'alertmanager' AND {_IS_OBJECT} AND json_type(body, '$.alerts') = 'ARRAY'),
+i AS (SELECT event_id, json_extract(body, '$.alerts[' || CAST(k AS VARCHAR) || ']') AS a, k + 1 AS pos
+      FROM d, range(CAST(json_array_length(body, '$.alerts') AS BIGINT)) AS r(k))
+SELECT event_id, CAST(pos AS INTEGER) AS pos, {_typed('$.status', doc='a')} AS status,
+       {_typed('$.labels.alertname', doc='a')} AS alertname, {_typed('$.labels.severity', doc='a')} AS severity,
+       {_typed('$.labels.pod', doc='a')} AS pod, {_typed('$.fingerprint', doc='a')} AS fingerprint,
+       {_typed('$.startsAt', doc='a')} AS starts_at
+FROM i
+"""
+
+HANDLING_BRANCHES_SQL = f"""
+WITH d AS ({_DELIVERIES_SQL}),
+b AS (
+  SELECT event_id, 'pr_trigger' AS branch FROM ({_ACCEPTED_PR_SQL})
+  UNION ALL SELECT event_id, 'alert_response' FROM ({_PASSING_ALERTS_SQL})
+  UNION ALL SELECT event_id, 'pr_lookup' FROM d WHERE source = 'github-api' AND event_name = 'pulls' AND {_IS_ARRAY})
+SELECT event_id, branch FROM b
+UNION ALL
+SELECT event_id, 'unmatched' FROM d WHERE event_id NOT IN (SELECT event_id FROM b)
+"""

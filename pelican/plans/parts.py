@@ -46,3 +46,40 @@ def json_parts_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     listing = write_part_documents(P.map_parts(_parsed(spark, tables_dir)), out)
     listing.write.mode("overwrite").parquet(f"{out}/_listing")
     return spark.read.parquet(f"{out}/_listing")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the part queries return.
+_PARSED_PARTS_SQL = """
+  SELECT doc_id, run_id, part_id, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS valid,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.foo') = 'BIGINT'
+              THEN CAST(json_extract(body, '$.foo') AS BIGINT) END AS foo
+  FROM part_docs"""
+
+READABLE_PARTS_SQL = f"SELECT doc_id, run_id, part_id, foo FROM ({_PARSED_PARTS_SQL}) WHERE valid"
+
+DOUBLED_PARTS_SQL = f"""
+SELECT doc_id, run_id, part_id, CAST(foo AS DECIMAL(38,0)) * 2 AS bar
+FROM ({_PARSED_PARTS_SQL}) WHERE valid AND foo IS NOT NULL
+"""
+
+TOTAL_OF_PARTS_SQL = f"""
+SELECT count(*) AS parts, CAST(coalesce(sum(bar), 0) AS DECIMAL(38,0)) AS total FROM ({DOUBLED_PARTS_SQL})
+"""
+
+PER_RUN_PART_TOTALS_SQL = f"""
+SELECT run_id, count(*) FILTER (WHERE valid AND foo IS NOT NULL) AS used,
+       count(*) FILTER (WHERE NOT (valid AND foo IS NOT NULL)) AS skipped,
+       CAST(coalesce(sum(CAST(foo AS DECIMAL(38,0)) * 2) FILTER (WHERE valid AND foo IS NOT NULL), 0)
+            AS DECIMAL(38,0)) AS total
+FROM ({_PARSED_PARTS_SQL}) GROUP BY run_id
+"""
+
+PART_DOCUMENT_LISTING_SQL = f"""
+WITH d AS ({DOUBLED_PARTS_SQL})
+SELECT 'results/' || CAST(run_id AS VARCHAR) || '/' || part_id || '.json' AS path,
+       '{{"bar":' || CAST(arg_max(bar, doc_id) AS VARCHAR) || '}}' AS document
+FROM d GROUP BY run_id, part_id
+UNION ALL
+SELECT 'total/' || CAST(run_id AS VARCHAR) || '.json', '{{"total":' || CAST(sum(bar) AS VARCHAR) || '}}'
+FROM d GROUP BY run_id
+"""

@@ -55,3 +55,45 @@ def run_metrics_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Run metrics kept by a checkpointed stream over the landed run records."""
     out = out_dir or fresh_dir(spark, "run-metrics-stream")
     return _metrics_stream(spark, tables_dir, out, glob="workflow_runs.parquet")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the run queries return.
+_DISTINCT_RUNS_SQL = "SELECT DISTINCT ON (run_id) * FROM workflow_runs"
+
+DECIDED_RUN_COUNTS_SQL = f"""
+SELECT workflow_name, run_type, status, count(*) AS runs FROM ({_DISTINCT_RUNS_SQL})
+WHERE status IN ('Succeeded', 'Failed') GROUP BY workflow_name, run_type, status
+"""
+
+LATEST_TIMED_RUN_SQL = f"""
+SELECT workflow_name, run_type, status, run_id, finished_at, duration_s FROM ({_DISTINCT_RUNS_SQL})
+WHERE duration_s IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY workflow_name, run_type, status ORDER BY finished_at DESC, run_id DESC) = 1
+"""
+
+LAST_DECIDED_RUN_SQL = f"""
+SELECT workflow_name, CASE WHEN status = 'Failed' THEN 1 ELSE 0 END AS value, run_id, finished_at
+FROM ({_DISTINCT_RUNS_SQL}) WHERE status IN ('Succeeded', 'Failed')
+QUALIFY row_number() OVER (PARTITION BY workflow_name ORDER BY finished_at DESC, run_id DESC) = 1
+"""
+
+RUN_METRICS_SQL = f"""
+SELECT 'exec_duration_gauge' AS metric, workflow_name, run_type, status, duration_s AS value
+FROM ({LATEST_TIMED_RUN_SQL})
+UNION ALL
+SELECT 'result_counter', workflow_name, run_type, status, CAST(runs AS DOUBLE) FROM ({DECIDED_RUN_COUNTS_SQL})
+UNION ALL
+SELECT 'last_run_gauge', workflow_name, NULL, NULL, CAST(value AS DOUBLE) FROM ({LAST_DECIDED_RUN_SQL})
+"""
+
+RECENT_RUNS_SQL = f"""
+SELECT run_id, workflow_name, finished_at,
+       (epoch_ms(TIMESTAMP '2026-06-15 12:00:00') - epoch_ms(finished_at)) // 1000 AS age_s
+FROM ({_DISTINCT_RUNS_SQL})
+WHERE (epoch_ms(TIMESTAMP '2026-06-15 12:00:00') - epoch_ms(finished_at)) // 1000 < 1200
+"""
+
+DATED_RUN_PATHS_SQL = f"""
+SELECT run_id, strftime(started_at, '%Y/%m/%d') || '/' || workflow_name || '/' || CAST(run_id AS VARCHAR) AS path
+FROM ({_DISTINCT_RUNS_SQL})
+"""
