@@ -89,10 +89,12 @@ def alert_remediation_trigger(spark: SparkSession, tables_dir: str, out_dir: str
 def _typed(path: str, kind: str = "VARCHAR", doc: str = "body") -> str:
     if kind == "VARCHAR":
         return f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN json_extract_string({doc}, '{path}') END"
-    return f"CASE WHEN json_type({doc}, '{path}') = 'BIGINT' THEN CAST(json_extract({doc}, '{path}') AS BIGINT) END"
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract({doc}, '{path}') AS BIGINT) END")
 
 
-_DELIVERIES_SQL = "SELECT DISTINCT ON (event_id) * FROM webhook_events"
+_DELIVERIES_SQL = ("SELECT DISTINCT ON (event_id) * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) "
+                   "FROM webhook_events")
 _IS_OBJECT = "(json_valid(body) AND json_type(body) = 'OBJECT')"
 _IS_ARRAY = "(json_valid(body) AND json_type(body) = 'ARRAY')"
 

@@ -51,9 +51,9 @@ def json_parts_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # Reference SQL (DuckDB, tables as views) stating what the part queries return.
 _PARSED_PARTS_SQL = """
   SELECT doc_id, run_id, part_id, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS valid,
-         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.foo') = 'BIGINT'
-              THEN CAST(json_extract(body, '$.foo') AS BIGINT) END AS foo
-  FROM part_docs"""
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.foo') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(body, '$.foo') AS BIGINT) END AS foo
+  FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM part_docs)"""
 
 READABLE_PARTS_SQL = f"SELECT doc_id, run_id, part_id, foo FROM ({_PARSED_PARTS_SQL}) WHERE valid"
 

@@ -29,8 +29,9 @@ class FirstPerKey:
     """``foreachBatch`` handler keeping the first row per key across the whole stream.
 
     Within a batch the row with the lowest ``order`` wins (an aggregate, combined map-side);
-    keys already written by earlier batches are dropped with an anti join. Per-batch key counts
-    are kept too, so later repeats can be counted.
+    keys already written by earlier batches are dropped with an anti join. The distinct
+    ``(key, order)`` pairs of each batch are kept too, so that later repeats can be counted;
+    copies of one event, in one batch or across batches, count once.
     """
 
     def __init__(self, key: str, order: str, columns, log_path: str, counts_path: str):
@@ -41,15 +42,14 @@ class FirstPerKey:
         spark = batch.sparkSession
         others = [c for c in self.columns if c != self.key]
         cand = (batch.groupBy(self.key)
-                     .agg(F.min_by(F.struct(*others), F.col(self.order)).alias("__r"),
-                          F.count(F.lit(1)).alias("n")))
+                     .agg(F.min_by(F.struct(*others), F.col(self.order)).alias("__r")))
         cand = cand.checkpoint(eager=True)
         firsts = cand.select(self.key, "__r.*")
         earlier = read_earlier(spark, self.log_path, batch_id)
         if earlier is not None:
             firsts = firsts.join(earlier.select(self.key), self.key, "left_anti")
         write_batch_partition(firsts, self.log_path, batch_id)
-        write_batch_partition(cand.select(self.key, "n"), self.counts_path, batch_id)
+        write_batch_partition(batch.select(self.key, self.order).distinct(), self.counts_path, batch_id)
 
 
 def accepted_pr_parameters(events: DataFrame) -> DataFrame:
@@ -79,8 +79,8 @@ def event_dedup_stream(spark: SparkSession, landed: str, out: str, glob: str | N
     handler = FirstPerKey("run_name", "event_id", ("run_name", "event_id"), f"{out}/runs", f"{out}/seen")
     run_available(stream.writeStream.foreachBatch(handler), f"{out}/checkpoint")
     runs = read_all(spark, f"{out}/runs", "run_name string, event_id bigint, batch_id bigint")
-    seen = read_all(spark, f"{out}/seen", "run_name string, n bigint, batch_id bigint")
-    dropped = seen.groupBy("run_name").agg((F.sum("n") - 1).alias("dropped"))
+    seen = read_all(spark, f"{out}/seen", "run_name string, event_id bigint, batch_id bigint")
+    dropped = seen.groupBy("run_name").agg((F.count_distinct("event_id") - 1).alias("dropped"))
     return runs.join(dropped, "run_name").select("run_name", "event_id", "dropped")
 
 
