@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str, fmt: str = "json") -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the folders of the addresses present in ``df``.
+
+    Rows are first clustered by address so each folder is written by one task as one file,
+    instead of every task opening a file in every folder it happens to hold.
+    """
+    (df.repartition(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols).format(fmt).save(path))
 
 
