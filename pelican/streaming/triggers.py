@@ -28,8 +28,10 @@ def doubler_cases():
 class FirstPerKey:
     """``foreachBatch`` handler keeping the first row per key across the whole stream.
 
-    Within a batch the row with the lowest ``order`` wins (an aggregate, combined map-side);
-    keys already written by earlier batches are dropped with an anti join. The distinct
+    Within a batch the row with the lowest ``order`` wins (an aggregate, combined map-side).
+    A key already written by an earlier batch is dropped, unless this batch brings a lower
+    ``order`` for it (rows landed out of order): then the lower one is written too and
+    ``latest_firsts`` picks it, so the result does not depend on batching. The distinct
     ``(key, order)`` pairs of each batch are kept too, so that later repeats can be counted;
     copies of one event, in one batch or across batches, count once.
     """
@@ -47,11 +49,20 @@ class FirstPerKey:
         firsts = cand.select(self.key, "__r.*")
         earlier = read_earlier(spark, self.log_path, batch_id)
         if earlier is not None:
-            firsts = firsts.join(earlier.select(self.key), self.key, "left_anti")
+            known = earlier.groupBy(self.key).agg(F.min(self.order).alias("__known"))
+            firsts = (firsts.join(known, self.key, "left")
+                            .where(F.col("__known").isNull() | (F.col(self.order) < F.col("__known")))
+                            .drop("__known"))
         write_batch_partition(firsts, self.log_path, batch_id)
         write_batch_partition(batch.select(self.key, self.order).distinct(), self.counts_path, batch_id)
 
 
+def latest_firsts(log: DataFrame, key: str, order: str, columns) -> DataFrame:
+    """The row with the lowest ``order`` per key over every batch written by ``FirstPerKey``."""
+    others = [c for c in columns if c != key]
+    return log.groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("__r")).select(key, "__r.*")
+
+
 def accepted_pr_parameters(events: DataFrame) -> DataFrame:
     """Accepted pull-request events bound to their run parameters."""
     return E.bind_pr_parameters(E.match_fields(E.pr_events(events)))
@@ -69,6 +80,7 @@ def pr_test_trigger_stream(spark: SparkSession, landed: str, out: str, glob: str
     run_available(stream.writeStream.foreachBatch(handler), f"{out}/checkpoint")
     runs = read_all(spark, f"{out}/runs", "run_name string, event_id bigint, pr_number bigint, "
                                           "pr_title string, short_sha string, batch_id bigint")
+    runs = latest_firsts(runs, "run_name", "event_id", RUN_COLUMNS)
     return runs.select(*RUN_COLUMNS, doubler_cases().alias("cases"))
 
 
@@ -78,7 +90,8 @@ def event_dedup_stream(spark: SparkSession, landed: str, out: str, glob: str | N
     stream = accepted_pr_parameters(read_landed_events(spark, landed, glob, max_files_per_trigger))
     handler = FirstPerKey("run_name", "event_id", ("run_name", "event_id"), f"{out}/runs", f"{out}/seen")
     run_available(stream.writeStream.foreachBatch(handler), f"{out}/checkpoint")
-    runs = read_all(spark, f"{out}/runs", "run_name string, event_id bigint, batch_id bigint")
+    runs = latest_firsts(read_all(spark, f"{out}/runs", "run_name string, event_id bigint, batch_id bigint"),
+                         "run_name", "event_id", ("run_name", "event_id"))
     seen = read_all(spark, f"{out}/seen", "run_name string, event_id bigint, batch_id bigint")
     dropped = seen.groupBy("run_name").agg((F.count_distinct("event_id") - 1).alias("dropped"))
     return runs.join(dropped, "run_name").select("run_name", "event_id", "dropped")
