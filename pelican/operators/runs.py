@@ -9,7 +9,7 @@ arrival order plays no part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEYS = ("workflow_name", "run_type", "status")
@@ -43,20 +43,29 @@ def merge_group_state(state: DataFrame, more: DataFrame) -> DataFrame:
 
 
 def metrics_from_state(state: DataFrame) -> DataFrame:
-    """``(metric, workflow_name, run_type, status, value)`` rows from group state."""
-    gauge = (state.where(F.col("latest_duration").isNotNull())
-                  .select(F.lit("exec_duration_gauge").alias("metric"), *KEYS,
-                          F.col("latest_duration.duration_s").alias("value")))
-    counter = (state.where(F.col("status").isin(list(DECIDED)))
-                    .select(F.lit("result_counter").alias("metric"), *KEYS,
-                            F.col("runs").cast("double").alias("value")))
-    last = (state.where(F.col("status").isin(list(DECIDED)))
-                 .groupBy("workflow_name")
-                 .agg(F.max(F.struct(F.col("latest.finished_at"), F.col("latest.run_id"), F.col("status"))).alias("l"))
-                 .select(F.lit("last_run_gauge").alias("metric"), "workflow_name",
-                         F.lit(None).cast("string").alias("run_type"), F.lit(None).cast("string").alias("status"),
-                         F.when(F.col("l.status") == "Failed", 1.0).otherwise(0.0).alias("value")))
-    return gauge.unionByName(counter).unionByName(last)
+    """``(metric, workflow_name, run_type, status, value)`` rows from group state, in one pass.
+
+    A window over each workflow name (a handful of groups) finds its last decided run; the one
+    group holding that run emits the last-run gauge. Every group emits its duration gauge and,
+    when decided, its counter. The state is read once, so no stage is computed twice.
+    """
+    decided = F.col("status").isin(list(DECIDED))
+    last_key = F.when(decided, F.struct(F.col("latest.finished_at"), F.col("latest.run_id"), F.col("status")))
+    with_last = state.withColumn("__last", F.max(last_key).over(Window.partitionBy("workflow_name")))
+    null_text = F.lit(None).cast("string")
+
+    def metric(name: str, run_type, status, value, when):
+        return F.when(when, F.struct(F.lit(name).alias("metric"), F.col("workflow_name"),
+                                     run_type.alias("run_type"), status.alias("status"),
+                                     value.cast("double").alias("value")))
+
+    rows = F.array(
+        metric("exec_duration_gauge", F.col("run_type"), F.col("status"), F.col("latest_duration.duration_s"),
+               F.col("latest_duration").isNotNull()),
+        metric("result_counter", F.col("run_type"), F.col("status"), F.col("runs"), decided),
+        metric("last_run_gauge", null_text, null_text, F.when(F.col("status") == "Failed", 1.0).otherwise(0.0),
+               decided & (last_key == F.col("__last"))))
+    return with_last.select(F.inline(F.filter(rows, lambda r: r.isNotNull())))
 
 
 def workflow_run_metrics(runs: DataFrame) -> DataFrame:

@@ -12,30 +12,39 @@ from ..streaming import triggers as S
 FEED_FILE = "webhook_events.parquet"
 
 
-def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed deliveries, one per event id (rows sharing an event id are copies)."""
-    return read_table(spark, tables_dir, "webhook_events").dropDuplicates(["event_id"])
+def deliveries(spark: SparkSession, tables_dir: str, source: str | None = None,
+               name: str | None = None) -> DataFrame:
+    """Landed deliveries, one per event id (rows sharing an event id are copies).
+
+    With ``source`` (and ``name``) only that feed is read: the filter comes before the
+    deduplication so it reaches the Parquet scan and only the feed's rows are shuffled.
+    """
+    events = read_table(spark, tables_dir, "webhook_events")
+    if source is not None:
+        events = E.of_feed(events, source, name)
+    return events.dropDuplicates(["event_id"])
 
 
 def event_field_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pull-request events whose action, state and base branch are accepted."""
-    return E.match_fields(E.pr_events(deliveries(spark, tables_dir))).select("event_id", "action", "pr_number")
+    return E.match_fields(E.pr_events(deliveries(spark, tables_dir, "github", "example"))).select(
+        "event_id", "action", "pr_number")
 
 
 def event_to_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run parameters of each accepted pull-request event."""
-    accepted = E.match_fields(E.pr_events(deliveries(spark, tables_dir)))
+    accepted = E.match_fields(E.pr_events(deliveries(spark, tables_dir, "github", "example")))
     return E.bind_pr_parameters(accepted).select("event_id", "pr_title", "pr_number", "short_sha", "run_name")
 
 
 def alert_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert notifications that are firing, critical and for the miner alert."""
-    return E.alert_filter(deliveries(spark, tables_dir)).select("event_id", "alerts")
+    return E.alert_filter(deliveries(spark, tables_dir, "alertmanager", "notify")).select("event_id", "alerts")
 
 
 def first_alert_flatten(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four labels of the first alert of each passing notification; empty ones are set aside."""
-    passed = E.alert_filter(deliveries(spark, tables_dir))
+    passed = E.alert_filter(deliveries(spark, tables_dir, "alertmanager", "notify"))
     if out_dir:
         passed.where(F.col("alerts") == 0).select("event_id").write.mode("overwrite").parquet(f"{out_dir}/set_aside")
     return E.first_alert_labels(passed)
@@ -43,17 +52,17 @@ def first_alert_flatten(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def json_path_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed fields of alert notification bodies."""
-    return E.extract_alert_paths(deliveries(spark, tables_dir))
+    return E.extract_alert_paths(deliveries(spark, tables_dir, "alertmanager"))
 
 
 def explode_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per alert inside every notification."""
-    return E.explode_alerts(deliveries(spark, tables_dir))
+    return E.explode_alerts(deliveries(spark, tables_dir, "alertmanager"))
 
 
 def pr_lookup_by_commit(spark: SparkSession, tables_dir: str, is_pr: bool = True) -> DataFrame:
     """Pull requests of fetched lists whose head commit is the asked one."""
-    return E.pr_lookup(deliveries(spark, tables_dir), is_pr)
+    return E.pr_lookup(deliveries(spark, tables_dir, "github-api", "pulls"), is_pr)
 
 
 def conditional_route(spark: SparkSession, tables_dir: str) -> DataFrame:
