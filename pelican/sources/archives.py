@@ -2,8 +2,9 @@
 
 An archive cannot be split, so each one is handled whole inside one task with Python's
 ``zipfile``; parallelism comes from the number of archives. Members stream out one row each,
-and CSV members stream out in row batches, so no task holds more than one archive plus one
-batch of rows.
+and CSV members stream out in row batches, so no task holds more than one input batch plus one
+batch of rows. Input batches are capped by ``spark.sql.execution.arrow.maxBytesPerBatch``
+(64 MiB by default), so a batch holds one large archive or a few small ones.
 """
 
 from __future__ import annotations
