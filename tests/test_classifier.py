@@ -148,3 +148,25 @@ def test_training_report_reaches_useful_accuracy(spark, tmp_path):
     report = {r.row: r for r in classifier.classifier_training_report(spark, folder, str(tmp_path)).collect()}
     assert report["accuracy"].f1 > 0.6
     assert 0.5 < report["auc"].f1 <= 1.0
+
+
+def test_batch_scoring_matches_the_exact_minimizer(spark):
+    folder = os.path.join(data_dir(), "sf0.01")
+    got = classifier.patient_batch_scoring(spark, folder).toPandas()
+    complete = classifier.complete_patients(spark, folder)
+    assert len(got) == complete.count()
+    split = classifier.split_patients(spark, folder)
+    train = split.where(F.col("split") == "train")
+    stats = C.stats_dict(C.scaler_fit(train))
+    scaled_train = C.scale(train, stats, keep=(C.LABEL,)).toPandas()
+    w = newton_logistic(scaled_train[list(C.FEATURES)].to_numpy(float), scaled_train[C.LABEL].to_numpy(float))
+    rows = complete.toPandas()
+    x = np.column_stack([(rows[f].to_numpy(float) - stats[f][0]) / stats[f][1] for f in C.FEATURES])
+    margin = w[0] + x @ w[1:]
+    want = 1.0 / (1.0 + np.exp(-margin))
+    by_id = dict(zip(rows["row_id"], want))
+    margins = dict(zip(rows["row_id"], margin))
+    for row_id, p, label in zip(got["row_id"], got["probability"], got["prediction"]):
+        assert p == pytest.approx(by_id[row_id], abs=1e-5)
+        if abs(margins[row_id]) > 1e-4:
+            assert label == int(margins[row_id] > 0)
