@@ -31,6 +31,7 @@ def archives(spark):
     good = zipped({"data/rides.csv": RIDES_CSV, "__MACOSX/data/._rides.csv": b"meta", "inner.zip": zipped({"x": b"1"})},
                   dirs=("data/",))
     unsafe = zipped({"../evil.csv": b"x", "/abs.csv": b"y", "ok/fine.txt": b"z"})
+    # Made up for the test: a cut-off archive, bytes that are no archive, a failed and an empty fetch.
     rows = [(1, 200, good), (2, 200, good[: len(good) // 2]), (3, 200, b"not a zip"), (4, 404, b""),
             (5, 200, None), (6, 200, unsafe)]
     return spark.createDataFrame(rows, SCHEMA)

@@ -25,7 +25,7 @@ ODD_CASES = [
 
 
 def python_double(text):
-    """The reference rule: Python's int() on the stripped text, ASCII or Unicode digits."""
+    """The parsing rule stated in Python: int() on the stripped text, ASCII or Unicode digits."""
     if text is None:
         return None
     try:
