@@ -83,3 +83,20 @@ def test_suite_run_fails_when_a_suite_is_not_ok(spark, tmp_path):
     with pytest.raises(AssertionError):
         checks.run_suites(spark, df, str(tmp_path / "suites"), fail=True)
     assert spark.read.parquet(str(tmp_path / "suites" / "cases")).count() == len(ODD_CASES)
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_memoized_step_second_run_has_no_misses(spark, tmp_path, sample):
+    folder = os.path.join(data_dir(), sample)
+    log = str(tmp_path / "memo-log")
+    first = {r.request_id: (r.hit, r.output) for r in checks.memoized_step(spark, folder, log).collect()}
+    second = {r.request_id: (r.hit, r.output) for r in checks.memoized_step(spark, folder, log).collect()}
+    assert first.keys() == second.keys()
+    assert all(hit for hit, _ in second.values())
+    assert {k: out for k, (_, out) in first.items()} == {k: out for k, (_, out) in second.items()}
+    misses_per_key: dict = {}
+    keys = {r.request_id: r.cache_key for r in spark.read.parquet(f"{folder}/step_requests.parquet").collect()}
+    for rid, (hit, _) in first.items():
+        if not hit:
+            misses_per_key[keys[rid]] = misses_per_key.get(keys[rid], 0) + 1
+    assert all(n == 1 for n in misses_per_key.values())
