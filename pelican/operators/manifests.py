@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import count_pattern, replace_pattern
+from ..sinks.documents import write_manifests
 
 # A version tag: lower-case v, then three dot-separated digit runs (greedy, no word boundary).
 VERSION_TAG = r"v[0-9]+\.[0-9]+\.[0-9]+"
@@ -13,13 +14,14 @@ VERSION_TAG = r"v[0-9]+\.[0-9]+\.[0-9]+"
 
 def rewrite_tags(manifests: DataFrame, new_tag: str, pattern: str = VERSION_TAG) -> DataFrame:
     """Replace every tag with ``new_tag`` (inserted literally) and count the replacements."""
-    return manifests.select("manifest_id", "repo", "path",
+    return manifests.select("manifest_id", "repo", "path", "committed_at",
                             count_pattern(F.col("text"), pattern).alias("replaced"),
                             replace_pattern(F.col("text"), pattern, new_tag).alias("text"))
 
 
-def write_changed(rewritten: DataFrame, root: str) -> None:
-    """Write each changed manifest's text under its repo and path (one folder per manifest)."""
-    (rewritten.where(F.col("replaced") > 0).select("repo", "path", "text")
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("repo", "path").text(root))
+def write_changed(rewritten: DataFrame, root: str) -> DataFrame:
+    """Write each changed manifest's text back under ``<root>/<repo>/<path>``.
+
+    Lazy: returns ``(manifest_id, stored_as, size)`` for the written files.
+    """
+    return write_manifests(rewritten.where(F.col("replaced") > 0), root)

@@ -61,7 +61,7 @@ def manifest_tag_rewrite(spark: SparkSession, tables_dir: str, new_tag: str = "v
     rewritten = M.rewrite_tags(read_table(spark, tables_dir, "manifests"), new_tag)
     rewritten.write.mode("overwrite").parquet(f"{out}/rewritten")
     table = spark.read.parquet(f"{out}/rewritten")
-    M.write_changed(table, f"{out}/files")
+    M.write_changed(table, f"{out}/files").write.mode("overwrite").parquet(f"{out}/_written")
     return table.select("manifest_id", "replaced", "text")
 
 

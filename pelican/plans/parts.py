@@ -45,7 +45,7 @@ def json_parts_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or fresh_dir(spark, "part-docs")
     listing = write_part_documents(P.map_parts(_parsed(spark, tables_dir)), out)
     listing.write.mode("overwrite").parquet(f"{out}/_listing")
-    return spark.read.parquet(f"{out}/_listing")
+    return spark.read.parquet(f"{out}/_listing").select("path", "document")
 
 
 # Reference SQL (DuckDB, tables as views) stating what the part queries return.

@@ -47,7 +47,7 @@ def dated_run_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Write each run under its dated path and list the relative paths."""
     out = out_dir or fresh_dir(spark, "dated-runs")
     runs = R.distinct_runs(_runs(spark, tables_dir))
-    write_dated_runs(runs, f"{out}/runs")
+    write_dated_runs(runs, f"{out}/runs").write.mode("overwrite").parquet(f"{out}/_written")
     return runs.select("run_id", R.dated_path().alias("path"))
 
 
