@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from ..sinks.documents import safe_relative_path
 
 UNPACK_SCHEMA = ("kind string, archive_id bigint, member_no int, member string, size bigint, "
                  "content binary, reason string")
@@ -90,17 +91,6 @@ def set_aside(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("kind") == "aside").select("archive_id", "reason")
 
 
-def safe_member_path(member: str) -> str | None:
-    """A relative path for a member name, or None when it would leave the target folder."""
-    name = member.replace("\\", "/")
-    if name.startswith("/") or (len(name) > 1 and name[1] == ":"):
-        return None
-    norm = posixpath.normpath(name)
-    if norm in (".", "") or norm.startswith("../") or norm == "..":
-        return None
-    return norm
-
-
 def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -110,7 +100,7 @@ def _writer(root: str):
             out = []
             for archive_id, member_no, member, content in zip(pdf["archive_id"], pdf["member_no"],
                                                                 pdf["member"], pdf["content"]):
-                rel = safe_member_path(member)
+                rel = safe_relative_path(member)
                 path = None
                 if rel is not None:
                     path = f"{base}/{int(archive_id)}/{rel}"

@@ -6,6 +6,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pelican.operators import checks as K
 from pelican.plans import checks
@@ -100,3 +101,13 @@ def test_memoized_step_second_run_has_no_misses(spark, tmp_path, sample):
         if not hit:
             misses_per_key[keys[rid]] = misses_per_key.get(keys[rid], 0) + 1
     assert all(n == 1 for n in misses_per_key.values())
+
+
+def test_fan_out_parts_double_and_total(spark):
+    from pelican.operators import parts as P
+
+    made = P.make_parts(spark, 10).select("part_id", "foo", F.lit(1).cast("bigint").alias("run_id"),
+                                          F.monotonically_increasing_id().alias("doc_id"))
+    mapped = P.map_parts(made.withColumn("valid", F.lit(True)))
+    assert sorted(r.part_id for r in mapped.collect()) == sorted(str(i) for i in range(10))
+    assert P.total(mapped).first().total == 110
