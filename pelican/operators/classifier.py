@@ -42,17 +42,43 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def train_test_split(df: DataFrame, row_id: str = ROW_ID, test: float = 0.2, seed: int = 42,
-                     name: str = "split") -> DataFrame:
+                     name: str = "split", accuracy: int = 100_000) -> DataFrame:
     """Tag each row ``train`` or ``test``: exact test size ``ceil(test * n)``, no stratification.
 
     Rows are ordered by the MD5 of ``'<seed>:<row_id>'`` (then by row id) and the first rows form
     the test split. The order depends on the row id only, so any repartitioning gives the same
     split; exact copies of a row are interchangeable.
+
+    No global sort of all rows is needed: approximate quantiles of a 60-bit hash prefix give a
+    narrow band around the cut, rows below the band are test, rows above are train, and only
+    the band is ordered exactly. The band is widened until its bounds provably bracket the cut,
+    so the split is exact whatever the quantile error.
     """
-    h = seeded_md5(row_id, seed)
-    ranked = with_position(df.withColumn("__h", h), [F.col("__h"), F.col(row_id)], name="__pos", total="__n")
-    is_test = F.col("__pos") <= F.ceil(F.lit(float(test)) * F.col("__n"))
-    return ranked.withColumn(name, F.when(is_test, "test").otherwise("train")).drop("__h", "__pos", "__n")
+    h60 = F.conv(F.substring("__h", 1, 15), 16, 10).cast("long")
+    keyed = df.withColumn("__h", seeded_md5(row_id, seed)).withColumn("__h60", h60)
+    n = keyed.count()
+    k = math.ceil(float(test) * n)
+    tag = F.lit("test") if k >= n else F.lit("train")
+    if k == 0 or k >= n:
+        return keyed.withColumn(name, tag).drop("__h", "__h60")
+    delta = 4.0 / accuracy
+    while True:
+        lo_q, hi_q = max(0.0, k / n - delta), min(1.0, k / n + delta)
+        lo, hi = keyed.agg(F.percentile_approx("__h60", [lo_q, hi_q], accuracy).alias("q")).first().q
+        if lo_q == 0.0:
+            lo = -1
+        if hi_q == 1.0:
+            hi = 1 << 61
+        counts = keyed.agg(F.count_if(F.col("__h60") < lo).alias("below"),
+                           F.count_if(F.col("__h60").between(lo, hi)).alias("band")).first()
+        if counts.below <= k <= counts.below + counts.band:
+            break
+        delta *= 8
+    below = keyed.where(F.col("__h60") < lo).withColumn(name, F.lit("test"))
+    above = keyed.where(F.col("__h60") > hi).withColumn(name, F.lit("train"))
+    band = with_position(keyed.where(F.col("__h60").between(lo, hi)), [F.col("__h"), F.col(row_id)], name="__pos")
+    band = band.withColumn(name, F.when(F.col("__pos") <= k - counts.below, "test").otherwise("train")).drop("__pos")
+    return below.unionByName(above).unionByName(band).drop("__h", "__h60")
 
 
 def scaler_fit(train: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -170,3 +170,17 @@ def test_batch_scoring_matches_the_exact_minimizer(spark):
         assert p == pytest.approx(by_id[row_id], abs=1e-5)
         if abs(margins[row_id]) > 1e-4:
             assert label == int(margins[row_id] > 0)
+
+
+@pytest.mark.parametrize("accuracy", [10, 100_000])
+def test_split_band_search_is_exact(spark, accuracy):
+    import hashlib
+    from collections import Counter
+
+    ids = [i for i in range(3000)] + [7] * 40 + [1234] * 25
+    df = spark.createDataFrame([(i,) for i in ids], "row_id bigint").repartition(6)
+    got = Counter((r.row_id, r.split) for r in C.train_test_split(df, accuracy=accuracy).collect())
+    order = sorted(ids, key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
+    k = math.ceil(0.2 * len(ids))
+    want = Counter((i, "test" if pos < k else "train") for pos, i in enumerate(order))
+    assert got == want
