@@ -42,17 +42,18 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def train_test_split(df: DataFrame, row_id: str = ROW_ID, test: float = 0.2, seed: int = 42,
-                     name: str = "split", accuracy: int = 100_000) -> DataFrame:
+                     name: str = "split", accuracy: int = 100_000, sort_below: int = 5_000_000) -> DataFrame:
     """Tag each row ``train`` or ``test``: exact test size ``ceil(test * n)``, no stratification.
 
     Rows are ordered by the MD5 of ``'<seed>:<row_id>'`` (then by row id) and the first rows form
     the test split. The order depends on the row id only, so any repartitioning gives the same
     split; exact copies of a row are interchangeable.
 
-    No global sort of all rows is needed: approximate quantiles of a 60-bit hash prefix give a
-    narrow band around the cut, rows below the band are test, rows above are train, and only
-    the band is ordered exactly. The band is widened until its bounds provably bracket the cut,
-    so the split is exact whatever the quantile error.
+    Up to ``sort_below`` rows, all rows are ordered directly. Beyond it no global sort of all
+    rows is needed: approximate quantiles of a 60-bit hash prefix give a narrow band around the
+    cut, rows below the band are test, rows above are train, and only the band is ordered
+    exactly. The band is widened until its bounds provably bracket the cut, so the split is
+    exact whatever the quantile error.
     """
     h60 = F.conv(F.substring("__h", 1, 15), 16, 10).cast("long")
     keyed = df.withColumn("__h", seeded_md5(row_id, seed)).withColumn("__h60", h60)
@@ -61,6 +62,10 @@ def train_test_split(df: DataFrame, row_id: str = ROW_ID, test: float = 0.2, see
     tag = F.lit("test") if k >= n else F.lit("train")
     if k == 0 or k >= n:
         return keyed.withColumn(name, tag).drop("__h", "__h60")
+    if n <= sort_below:
+        ranked = with_position(keyed, [F.col("__h"), F.col(row_id)], name="__pos")
+        return (ranked.withColumn(name, F.when(F.col("__pos") <= k, "test").otherwise("train"))
+                      .drop("__h", "__h60", "__pos"))
     delta = 4.0 / accuracy
     while True:
         lo_q, hi_q = max(0.0, k / n - delta), min(1.0, k / n + delta)

@@ -179,7 +179,9 @@ def test_split_band_search_is_exact(spark, accuracy):
 
     ids = [i for i in range(3000)] + [7] * 40 + [1234] * 25
     df = spark.createDataFrame([(i,) for i in ids], "row_id bigint").repartition(6)
-    got = Counter((r.row_id, r.split) for r in C.train_test_split(df, accuracy=accuracy).collect())
+    got = Counter((r.row_id, r.split) for r in C.train_test_split(df, accuracy=accuracy, sort_below=0).collect())
+    direct = Counter((r.row_id, r.split) for r in C.train_test_split(df).collect())
+    assert got == direct
     order = sorted(ids, key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
     k = math.ceil(0.2 * len(ids))
     want = Counter((i, "test" if pos < k else "train") for pos, i in enumerate(order))
