@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import read_table
-from . import bpe, exact_dedup, language, mixing, near_dedup
+from ..session import fresh_dir, read_table
+from . import bpe, exact_dedup, language, licenses, mixing, near_dedup, neighbours, perplexity, toxicity, warc
 
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,3 +41,50 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     return mixing.mix_totals(read_table(spark, tables_dir, "documents"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(language.remainder("doc_id", 10) == 0, F.lit(False))
+    return (perplexity.score_texts(docs, docs.where(~held_out))
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names by a fixed phrase, or quotes."""
+    found = licenses.scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base, spans = F.col("phrases.label"), F.col("spans.label")
+    names = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"), F.array_max("phrases.first_word").alias("last_word"),
+        names(base).alias("base_labels"), names(F.concat(base, spans)).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.coverage"), F.lit(0.0))).alias("score"), "spans")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a document is toxic, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(language.remainder("doc_id", 5) == 0, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.score_toxicity(docs, docs.join(labels, "doc_id")).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to a new archive and list the records that it gives back."""
+    pages = read_table(spark, tables_dir, "pages")
+    folder = fresh_dir(spark, "archive")
+    warc.write_archive(pages, folder)
+    records = warc.read_archive(spark, folder)
+    return records.select(
+        F.col("id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        warc.sha1_base32(F.col("payload")).alias("payload_digest"), "record_type",
+        F.col("refers_to").cast(pages.schema["page_id"].dataType).alias("refers_to"), "intact")
