@@ -23,10 +23,16 @@ _LEAF_TYPES = {
 
 
 def _single_value(text) -> Column:
-    """The one JSON value that makes up the whole text, or null (also for trailing text)."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
+    """The one JSON value that makes up the whole text, or null (also for trailing text).
+
+    The parser stops after the first whole value. Text that closes an array early doesn't close an
+    object, so a text is one value only if it parses inside both. Repeated keys are allowed where
+    the session allows them; the last one counts.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), _c(text), F.lit("}")))
+    items = F.try_variant_get(listed, "$", "array<variant>")
+    return F.when((F.size(items) == 1) & named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def parse_object(text) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact form of a ride time: yyyy-MM-dd HH:mm:ss, two-digit fields, nothing around it.
-WALL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+WALL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Probe times as the weather export writes them: yyyy-MM-dd HH:mm:ss +0000 UTC.
-PROBE_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) \+0000 UTC$"
+PROBE_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) \+0000 UTC\z"
 # Alert times as UTC instants: yyyy-MM-ddTHH:mm:ssZ.
-UTC_INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})Z$"
+UTC_INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})Z\z"
 
 MS_PER_SECOND = 1000
 MS_PER_MINUTE = 60 * MS_PER_SECOND
@@ -36,11 +36,6 @@ def parse_wall_time(col) -> Column:
     return F.when(c.rlike(WALL_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def is_wall_time(col) -> Column:
-    """True when ``parse_wall_time`` gives a value; never null."""
-    return parse_wall_time(col).isNotNull()
-
-
 def parse_probe_time(col) -> Column:
     """Probe text ``yyyy-MM-dd HH:mm:ss +0000 UTC`` as the UTC wall time; else null."""
     c = _c(col)

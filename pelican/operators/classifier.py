@@ -42,15 +42,14 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def train_test_split(df: DataFrame, row_id: str = ROW_ID, test: float = 0.2, seed: int = 42,
-                     name: str = "split", accuracy: int = 100_000, sort_below: int = 5_000_000) -> DataFrame:
+                     name: str = "split", accuracy: int = 100_000) -> DataFrame:
     """Tag each row ``train`` or ``test``: exact test size ``ceil(test * n)``, no stratification.
 
     Rows are ordered by the MD5 of ``'<seed>:<row_id>'`` (then by row id) and the first rows form
     the test split. The order depends on the row id only, so any repartitioning gives the same
     split; exact copies of a row are interchangeable.
 
-    Up to ``sort_below`` rows, all rows are ordered directly. Beyond it no global sort of all
-    rows is needed: approximate quantiles of a 60-bit hash prefix give a narrow band around the
+    No global sort of all rows is needed: approximate quantiles of a 60-bit hash prefix give a narrow band around the
     cut, rows below the band are test, rows above are train, and only the band is ordered
     exactly. The band is widened until its bounds provably bracket the cut, so the split is
     exact whatever the quantile error.
@@ -62,10 +61,6 @@ def train_test_split(df: DataFrame, row_id: str = ROW_ID, test: float = 0.2, see
     tag = F.lit("test") if k >= n else F.lit("train")
     if k == 0 or k >= n:
         return keyed.withColumn(name, tag).drop("__h", "__h60")
-    if n <= sort_below:
-        ranked = with_position(keyed, [F.col("__h"), F.col(row_id)], name="__pos")
-        return (ranked.withColumn(name, F.when(F.col("__pos") <= k, "test").otherwise("train"))
-                      .drop("__h", "__h60", "__pos"))
     delta = 4.0 / accuracy
     while True:
         lo_q, hi_q = max(0.0, k / n - delta), min(1.0, k / n + delta)
@@ -252,6 +247,12 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "probability") -
                          rate("fp", N).alias("fpr"), rate("tp", P).alias("tpr"))
 
 
+def _twice_won() -> Column:
+    """Twice the pairs ranked right, ties counting half; products of counts can exceed 64 bits."""
+    wide = F.col("pos").cast("decimal(19,0)") * (2 * F.col("cum_neg") - F.col("neg")).cast("decimal(19,0)")
+    return F.sum(wide).cast("double")
+
+
 def roc_auc(df: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
     """Exact ROC area: share of (positive, negative) pairs ranked right, ties counting half.
 
@@ -260,7 +261,7 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "probability") ->
     """
     counts = _score_counts(df, label, score)
     run = with_running_sums(counts, [F.col("score").asc()], {"neg": "cum_neg"})
-    agg = run.agg(F.sum(F.col("pos") * (2 * F.col("cum_neg") - F.col("neg"))).alias("twice"),
+    agg = run.agg(_twice_won().alias("twice"),
                   F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     ok = (F.col("P") > 0) & (F.col("N") > 0)
     return agg.select(F.when(ok, F.col("twice") / (2.0 * F.col("P") * F.col("N"))).alias("auc"))
@@ -285,7 +286,7 @@ def roc_auc_binned(df: DataFrame, label: str = "label", score: str = "probabilit
     # At most ``bins`` rows remain, so an ordered window over them is cheap.
     w = Window.orderBy("__bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run = per_bin.withColumn("cum_neg", F.sum("neg").over(w))
-    agg = run.agg(F.sum(F.col("pos") * (2 * F.col("cum_neg") - F.col("neg"))).alias("twice"),
+    agg = run.agg(_twice_won().alias("twice"),
                   F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     ok = (F.col("P") > 0) & (F.col("N") > 0)
     return agg.select(F.when(ok, F.col("twice") / (2.0 * F.col("P") * F.col("N"))).alias("auc"))

@@ -137,6 +137,11 @@ def extract_alert_paths(df: DataFrame) -> DataFrame:
         parse_utc_instant(J.field(first, "$.alerts[0].endsAt")).alias("first_ends_at"))
 
 
+def unreadable(df: DataFrame, parse, reason: str) -> DataFrame:
+    """Events whose body ``parse`` rejects, as ``event_id, reason``."""
+    return df.where(parse(F.col("body")).isNull()).select("event_id", F.lit(reason).alias("reason"))
+
+
 def explode_alerts(df: DataFrame) -> DataFrame:
     """One row per alert of every notification that parses, numbered from 1 in list order."""
     v = J.parse_object(F.col("body"))

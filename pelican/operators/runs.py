@@ -9,6 +9,8 @@ arrival order plays no part.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,14 +83,14 @@ def outcome_counts(runs: DataFrame) -> DataFrame:
 
 def latest_duration(runs: DataFrame) -> DataFrame:
     """The most recently finished run with a duration per (name, type, status)."""
-    timed = distinct_runs(runs.where(F.col("duration_s").isNotNull()))
+    timed = runs.where(F.col("duration_s").isNotNull())  # copies cannot change a maximum
     best = timed.groupBy(*KEYS).agg(F.max(F.struct("finished_at", "run_id", "duration_s")).alias("b"))
     return best.select(*KEYS, "b.run_id", "b.finished_at", "b.duration_s")
 
 
 def last_outcome(runs: DataFrame) -> DataFrame:
     """Per name: 1 when its last Succeeded-or-Failed run failed, else 0."""
-    decided = distinct_runs(runs.where(F.col("status").isin(list(DECIDED))))
+    decided = runs.where(F.col("status").isin(list(DECIDED)))
     best = decided.groupBy("workflow_name").agg(F.max(F.struct("finished_at", "run_id", "status")).alias("b"))
     return best.select("workflow_name", F.when(F.col("b.status") == "Failed", 1).otherwise(0).alias("value"),
                        "b.run_id", "b.finished_at")
@@ -97,7 +99,8 @@ def last_outcome(runs: DataFrame) -> DataFrame:
 def recent(runs: DataFrame, as_of, seconds: int = 1200) -> DataFrame:
     """Runs that finished less than ``seconds`` before ``as_of``; later finish times pass too."""
     age = F.timestamp_diff("SECOND", F.col("finished_at"), F.lit(as_of).cast("timestamp_ntz"))
-    return (distinct_runs(runs).select("run_id", "workflow_name", "finished_at", age.alias("age_s"))
+    late_enough = runs.where(F.col("finished_at") > F.lit(as_of - timedelta(seconds=seconds)).cast("timestamp_ntz"))
+    return (distinct_runs(late_enough).select("run_id", "workflow_name", "finished_at", age.alias("age_s"))
                                .where(F.col("age_s") < seconds))
 
 

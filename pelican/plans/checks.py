@@ -33,9 +33,9 @@ def run_suites(spark: SparkSession, cases: DataFrame, out: str, fail: bool = Tru
     suites.write.mode("overwrite").parquet(f"{out}/suites")
     written = spark.read.parquet(f"{out}/suites")
     if fail:
-        bad = written.where(~F.col("ok")).select("suite").limit(5).collect()
+        bad = written.where(~F.col("ok")).count()
         if bad:
-            raise AssertionError("suites not ok: " + ", ".join(r.suite for r in bad))
+            raise AssertionError(f"{bad} suites are not ok; see {out}/suites")
     return written
 
 

@@ -79,10 +79,10 @@ def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labels paired with predictions by row id; predictions arrive in another order."""
+    """Labels paired with predictions by row id, whatever the order of either."""
     scored = fixed_model_predictions(spark, tables_dir)
     labels = scored.select("row_id", "label")
-    predictions = scored.select("row_id", "prediction").repartition(7, "prediction")
+    predictions = scored.select("row_id", "prediction")
     return C.align(labels, predictions)
 
 
@@ -191,7 +191,7 @@ def patient_batch_scoring(spark: SparkSession, tables_dir: str, model_dir: str |
         out = fresh_dir(spark, "classifier")
         train_classifier(spark, _patients(spark, tables_dir), out).collect()
         model_dir = f"{out}/model"
-    rows = complete_patients(spark, tables_dir)
+    rows = C.complete_rows(_patients(spark, tables_dir), C.FEATURES)  # a label isn't needed
     return score_with_saved(spark, rows, model_dir).select("row_id", "probability", "prediction")
 
 

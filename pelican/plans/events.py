@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import json as J
 from ..operators import events as E
-from ..session import fresh_dir, read_table
+from ..session import fresh_dir, landed_files, read_table
 from ..streaming import triggers as S
 
-FEED_FILE = "webhook_events.parquet"
-
 
 def deliveries(spark: SparkSession, tables_dir: str, source: str | None = None,
                name: str | None = None) -> DataFrame:
@@ -44,15 +43,18 @@ def alert_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_alert_flatten(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four labels of the first alert of each passing notification; empty ones are set aside."""
+    out = out_dir or fresh_dir(spark, "first-alerts")
     passed = E.alert_filter(deliveries(spark, tables_dir, "alertmanager", "notify"))
-    if out_dir:
-        passed.where(F.col("alerts") == 0).select("event_id").write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    passed.where(F.col("alerts") == 0).select("event_id").write.mode("overwrite").parquet(f"{out}/set_aside")
     return E.first_alert_labels(passed)
 
 
-def json_path_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed fields of alert notification bodies."""
-    return E.extract_alert_paths(deliveries(spark, tables_dir, "alertmanager"))
+def json_path_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed fields of alert notification bodies; bodies that are not an object are set aside."""
+    out = out_dir or fresh_dir(spark, "alert-fields")
+    alerts = deliveries(spark, tables_dir, "alertmanager")
+    E.unreadable(alerts, J.parse_object, "not one JSON object").write.mode("overwrite").parquet(f"{out}/set_aside")
+    return E.extract_alert_paths(alerts)
 
 
 def explode_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,9 +62,12 @@ def explode_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.explode_alerts(deliveries(spark, tables_dir, "alertmanager"))
 
 
-def pr_lookup_by_commit(spark: SparkSession, tables_dir: str, is_pr: bool = True) -> DataFrame:
-    """Pull requests of fetched lists whose head commit is the asked one."""
-    return E.pr_lookup(deliveries(spark, tables_dir, "github-api", "pulls"), is_pr)
+def pr_lookup_by_commit(spark: SparkSession, tables_dir: str, is_pr: bool = True, out_dir: str | None = None) -> DataFrame:
+    """Pull requests of fetched lists whose head commit is the asked one; other bodies are set aside."""
+    out = out_dir or fresh_dir(spark, "pr-lookup")
+    lists = deliveries(spark, tables_dir, "github-api", "pulls")
+    E.unreadable(lists, J.parse_array, "not one JSON array").write.mode("overwrite").parquet(f"{out}/set_aside")
+    return E.pr_lookup(lists, is_pr)
 
 
 def conditional_route(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,25 +78,25 @@ def conditional_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_stream_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed pull-request records of the ``github``/``example`` feed through a stream."""
     out = out_dir or fresh_dir(spark, "pr-scan")
-    return S.event_stream_scan(spark, tables_dir, out, glob=FEED_FILE)
+    return S.event_stream_scan(spark, landed_files(tables_dir, "webhook_events"), out)
 
 
 def pr_test_trigger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One doubler test run per run name from the landed webhook stream."""
     out = out_dir or fresh_dir(spark, "pr-trigger")
-    return S.pr_test_trigger_stream(spark, tables_dir, out, glob=FEED_FILE)
+    return S.pr_test_trigger_stream(spark, landed_files(tables_dir, "webhook_events"), out)
 
 
 def event_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One action per run name across the stream, counting dropped repeats."""
     out = out_dir or fresh_dir(spark, "event-dedup")
-    return S.event_dedup_stream(spark, tables_dir, out, glob=FEED_FILE)
+    return S.event_dedup_stream(spark, landed_files(tables_dir, "webhook_events"), out)
 
 
 def alert_remediation_trigger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ordered response steps for each accepted alert from the landed stream."""
     out = out_dir or fresh_dir(spark, "alert-steps")
-    return S.alert_remediation_stream(spark, tables_dir, out, glob=FEED_FILE)
+    return S.alert_remediation_stream(spark, landed_files(tables_dir, "webhook_events"), out)
 
 
 # Reference SQL (DuckDB, tables as views) stating what the webhook queries return.

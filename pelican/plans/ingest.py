@@ -32,6 +32,11 @@ def scheduled_ride_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def archive_fetch(spark: SparkSession, tables_dir: str, timeout: float = 10.0) -> DataFrame:
-    """Download every listed archive URL again, keeping URL, status, content and error."""
+    """Download every listed archive URL again, keeping URL, status, content and error.
+
+    The session setting ``pelican.fetch.authorization``, if there is one, is sent as the
+    ``Authorization`` header of every request.
+    """
+    secret = spark.conf.get("pelican.fetch.authorization", None)
     urls = read_table(spark, tables_dir, "trip_archives").select("url").distinct()
-    return A.fetch(urls, timeout=timeout)
+    return A.fetch(urls, headers={"Authorization": secret} if secret else None, timeout=timeout)

@@ -14,9 +14,12 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.parse_parts(read_table(spark, tables_dir, "part_docs"))
 
 
-def json_parts_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def json_parts_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Readable part documents with their integer foo; other documents are set aside."""
-    return P.readable_parts(_parsed(spark, tables_dir))
+    out = out_dir or fresh_dir(spark, "part-scan")
+    parsed = _parsed(spark, tables_dir)
+    parsed.join(P.readable_parts(parsed).select("doc_id"), "doc_id", "left_anti").select("doc_id").write.mode("overwrite").parquet(f"{out}/set_aside")
+    return P.readable_parts(parsed)
 
 
 def map_parts(spark: SparkSession, tables_dir: str) -> DataFrame:

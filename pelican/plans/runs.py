@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import runs as R
-from ..session import fresh_dir, read_table
+from ..session import fresh_dir, landed_files, read_table
 from ..sinks.documents import write_dated_runs
 from ..streaming.runs import run_metrics_stream as _metrics_stream
 
@@ -54,7 +54,7 @@ def dated_run_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def run_metrics_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run metrics kept by a checkpointed stream over the landed run records."""
     out = out_dir or fresh_dir(spark, "run-metrics-stream")
-    return _metrics_stream(spark, tables_dir, out, glob="workflow_runs.parquet")
+    return _metrics_stream(spark, landed_files(tables_dir, "workflow_runs"), out)
 
 
 # Reference SQL (DuckDB, tables as views) stating what the run queries return.

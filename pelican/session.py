@@ -11,9 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table named ``name`` from a folder of tables."""
+    allow_repeated_keys(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects that repeat a key parse, as most JSON readers do; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def landed_files(tables_dir: str, name: str) -> str:
+    """A path for streams that matches the table ``name``, be it one file or a folder of files.
+
+    Streams accept a single file only through a pattern, so the last letter is one.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -48,12 +62,26 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def arrow_filesystem(root: str):
+    """The Arrow file system of a root that Hadoop may spell otherwise, and the path in it.
+
+    Takes plain paths, ``file:/x``, ``file:///x``, and ``s3a://`` or ``s3n://`` for S3.
+    """
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(arrow_uri(root))
 
 
-def ensure_parent(path: str) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
+def arrow_uri(root: str) -> str:
+    """``root`` as a URI that Arrow knows."""
+    if is_local_path(root):
+        return "file://" + local_path(root)
+    scheme, rest = root.split("://", 1)
+    return {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + "://" + rest
+
+
+def is_local_path(path: str) -> bool:
+    return path.startswith("file:") or "://" not in path
 
 
 _SHIPPED: set[str] = set()

@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..session import ship_package
+from ..session import arrow_filesystem, ship_package
 
 
 def path_segment(col) -> Column:
     """One folder or file name: unchanged when safe, URL-encoded when it could leave its folder."""
     c = F.col(col) if isinstance(col, str) else col
-    unsafe = c.contains("/") | c.contains("\\") | c.isin("", ".", "..")
+    unsafe = c.contains("/") | c.contains("%") | c.contains("\\") | c.isin("", ".", "..")
     return F.when(unsafe, F.url_encode(c)).otherwise(c)
 
 
@@ -43,9 +43,7 @@ def safe_relative_path(path: str | None) -> str | None:
 
 def _document_writer(root: str, keep: list[str]):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        filesystem, base = arrow_filesystem(root)
         for pdf in batches:
             stored, sizes = [], []
             for path, text in zip(pdf["path"], pdf["text"]):

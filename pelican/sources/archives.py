@@ -11,15 +11,18 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import posixpath
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import arrow_filesystem, ship_package
 from ..sinks.documents import safe_relative_path
 
 UNPACK_SCHEMA = ("kind string, archive_id bigint, member_no int, member string, size bigint, "
@@ -30,25 +33,27 @@ RIDE_FIELDS = ("ride_id", "bike_id", "rideable_type", "started_at", "ended_at",
 BATCH_ROWS = 20_000
 
 
-def _unpack_one(archive_id, status, content) -> list[dict]:
+def _unpack_one(archive_id, status, content) -> Iterator[dict]:
+    """The members of one archive, one at a time; a damaged or locked archive gives only the reason."""
     if status != 200 or content is None:
-        return [dict(kind="aside", archive_id=archive_id, reason=f"fetch failed with status {status}")]
+        yield dict(kind="aside", archive_id=archive_id, reason=f"fetch failed with status {status}")
+        return
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            broken = zf.testzip()
+            broken = zf.testzip()  # reads every member once, so nothing is given out of a bad archive
             if broken is not None:
-                return [dict(kind="aside", archive_id=archive_id, reason=f"bad checksum in {broken}")]
-            rows, number = [], 0
+                raise zipfile.BadZipFile(f"bad checksum in {broken}")
+            number = 0
             for info in zf.infolist():
                 if info.is_dir() and info.file_size == 0:
                     continue
                 data = zf.read(info)
                 number += 1
-                rows.append(dict(kind="member", archive_id=archive_id, member_no=number,
-                                 member=info.filename, size=len(data), content=data))
-            return rows
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, NotImplementedError) as exc:
-        return [dict(kind="aside", archive_id=archive_id, reason=f"unreadable archive: {exc}")]
+                yield dict(kind="member", archive_id=archive_id, member_no=number, member=info.filename,
+                           size=len(data), content=data)
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError,
+            RuntimeError) as exc:  # an encrypted or unsupported member is a RuntimeError
+        yield dict(kind="aside", archive_id=archive_id, reason=f"unreadable archive: {exc}")
 
 
 def _frame(rows: list[dict], schema: str) -> pd.DataFrame:
@@ -67,9 +72,13 @@ def _frame(rows: list[dict], schema: str) -> pd.DataFrame:
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for archive_id, status, content in zip(pdf["archive_id"], pdf["http_status"], pdf["content"]):
-            rows = _unpack_one(int(archive_id), None if pd.isna(status) else int(status), content)
-            for i in range(0, len(rows), 64):
-                yield _frame(rows[i:i + 64], UNPACK_SCHEMA)
+            for row in _unpack_one(int(archive_id), None if pd.isna(status) else int(status), content):
+                yield _frame([row], UNPACK_SCHEMA)
+
+
+def _spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal rows that each mean much work to as many tasks as a shuffle has."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def unpack(archives: DataFrame) -> DataFrame:
@@ -79,7 +88,7 @@ def unpack(archives: DataFrame) -> DataFrame:
     reason: a failed fetch, a cut-off or non-ZIP body, or a bad checksum).
     """
     ship_package(archives.sparkSession)
-    src = archives.select("archive_id", "http_status", "content")
+    src = _spread(archives.select("archive_id", "http_status", "content"), "archive_id")
     return src.mapInPandas(_unpack_batches, UNPACK_SCHEMA)
 
 
@@ -93,9 +102,7 @@ def set_aside(unpacked: DataFrame) -> DataFrame:
 
 def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+        filesystem, base = arrow_filesystem(root)
         for pdf in batches:
             out = []
             for archive_id, member_no, member, content in zip(pdf["archive_id"], pdf["member_no"],
@@ -133,6 +140,7 @@ CSV_RIDES_SCHEMA = "archive_id bigint, member string, " + ", ".join(f"{f} string
 
 def _csv_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     schema = CSV_RIDES_SCHEMA
+    csv.field_size_limit(sys.maxsize)
     for pdf in batches:
         for archive_id, member, content in zip(pdf["archive_id"], pdf["member"], pdf["content"]):
             text = bytes(content).decode("utf-8-sig", errors="replace")
@@ -187,5 +195,5 @@ def fetch(urls: DataFrame, headers: dict[str, str] | None = None, timeout: float
     status or the HTTP error status.
     """
     ship_package(urls.sparkSession)
-    return urls.select("url").mapInPandas(_fetcher(dict(headers or {}), timeout),
+    return _spread(urls.select("url"), "url").mapInPandas(_fetcher(dict(headers or {}), timeout),
                                           "url string, status int, content binary, error string")

@@ -7,10 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from ..session import allow_repeated_keys
+
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType | str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files landed in ``folder`` (optionally only those matching ``glob``)."""
+    allow_repeated_keys(spark)
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -37,13 +40,20 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
+def nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed because its folder is missing or empty, not because it is damaged."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None when nothing was written yet."""
     from pyspark.sql import functions as F
 
     try:
         return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return None
 
 
@@ -51,5 +61,7 @@ def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every batch written to ``path``; an empty table of ``schema`` when none was."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return spark.createDataFrame([], schema)

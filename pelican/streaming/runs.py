@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from ..operators import runs as R
-from .feeds import read_landed, run_available, write_batch_partition
+from .feeds import nothing_written, read_landed, run_available, write_batch_partition
 
 RUN_SCHEMA = ("run_id bigint, workflow_name string, run_type string, status string, cluster string, "
               "started_at timestamp_ntz, finished_at timestamp_ntz, duration_s double, "
@@ -24,7 +24,9 @@ RUN_SCHEMA = ("run_id bigint, workflow_name string, run_type string, status stri
 def _latest_version(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
     try:
         versions = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return None
     if below is not None:
         versions = versions.where(F.col("batch_id") < below)
@@ -35,10 +37,14 @@ def _latest_version(spark: SparkSession, path: str, below: int | None = None) ->
 
 
 class MergeRunState:
-    """``foreachBatch`` handler folding a batch of new run records into the group state."""
+    """``foreachBatch`` handler folding a batch of new run records into the group state.
 
-    def __init__(self, state_path: str):
+    After each batch the metrics are published too, as a new version under ``batch_id=<id>``.
+    """
+
+    def __init__(self, state_path: str, metrics_path: str):
         self.state_path = state_path
+        self.metrics_path = metrics_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -46,6 +52,8 @@ class MergeRunState:
         prior = _latest_version(spark, self.state_path, below=batch_id)
         merged = fresh if prior is None else R.merge_group_state(prior, fresh)
         write_batch_partition(merged, self.state_path, batch_id)
+        written = _latest_version(spark, self.state_path, below=batch_id + 1)
+        write_batch_partition(R.metrics_from_state(written), self.metrics_path, batch_id)
 
 
 def run_metrics_stream(spark: SparkSession, landed: str, out: str, glob: str | None = None,
@@ -62,7 +70,7 @@ def run_metrics_stream(spark: SparkSession, landed: str, out: str, glob: str | N
         stream = stream.withWatermark("recorded_at", dedup_watermark).dropDuplicatesWithinWatermark(["run_id"])
     else:
         stream = stream.dropDuplicates(["run_id"])
-    run_available(stream.writeStream.foreachBatch(MergeRunState(f"{out}/state")), f"{out}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(MergeRunState(f"{out}/state", f"{out}/metrics")), f"{out}/checkpoint")
     state = _latest_version(spark, f"{out}/state")
     if state is None:
         state = spark.createDataFrame([], R.GROUP_STATE_SCHEMA)

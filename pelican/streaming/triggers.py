@@ -117,7 +117,8 @@ def alert_remediation_stream(spark: SparkSession, landed: str, out: str, glob: s
     Rows sharing an event id are one delivery and are collapsed with streaming state;
     redeliveries carry new event ids and are kept.
     """
-    stream = read_landed_events(spark, landed, glob, max_files_per_trigger).dropDuplicates(["event_id"])
+    feed = E.of_feed(read_landed_events(spark, landed, glob, max_files_per_trigger), "alertmanager", "notify")
+    stream = feed.dropDuplicates(["event_id"])
     handler = AlertSteps(f"{out}/steps", f"{out}/set_aside")
     run_available(stream.writeStream.foreachBatch(handler), f"{out}/checkpoint")
     steps = read_all(spark, f"{out}/steps", "event_id bigint, step_no int, step string, pod string, "
@@ -133,7 +134,7 @@ def event_stream_scan(spark: SparkSession, landed: str, out: str, glob: str | No
     stream = read_landed_events(spark, landed, glob, max_files_per_trigger)
     parsed = E.pr_events(stream, source, name).dropDuplicates(["event_id"])
     run_available(parsed.writeStream.format("parquet").option("path", f"{out}/table"), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    return spark.read.schema(parsed.schema).parquet(f"{out}/table")
 
 
 def read_landed_events(spark: SparkSession, landed: str, glob: str | None = None,
