@@ -20,20 +20,24 @@ from pelican.session import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in a language; null, empty and letterless texts go."""
-    labelled = label_languages(docs, learn_languages(docs), spans=False)
-    return labelled.where("lang_pred <> 'und'").select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")  # no column can clash with a new one
+    return label_languages(whole, learn_languages(docs), spans=False).where("lang_pred <> 'und'").select("document.*")
+
+
+def without(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` without the ids of which ``groups`` keeps no row; null ids stay."""
+    dropped = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept")).select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text: that with the largest id."""
-    dropped = exact_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, exact_groups(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

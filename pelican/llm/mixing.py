@@ -132,7 +132,7 @@ def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame
     sizes, spans = mix(rows.withColumn("__id", F.col("__row")), id="__id", text=text, **options)
     taken = (spans.join(sizes.select("row", F.col("doc_id").alias("__row"), "size"), "row")
              .groupBy("__row", "turn").agg(F.sum("words").alias("__taken"), F.first("size").alias("__size"),
-                                           F.sort_array(F.collect_list(F.struct("start", "words"))).alias("__spans")))
+                                           F.sort_array(F.collect_list(F.struct("start", "words"))).alias("__spans")).drop("turn"))
     words = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     cut = F.array_join(F.transform("__spans", lambda s: F.array_join(F.slice(words, s["start"].cast("int") + 1, s["words"].cast("int")), "")), "")
     out = rows.join(taken, "__row").withColumn(text, F.when(F.col("__taken") == F.col("__size"), F.col(text)).otherwise(cut))
