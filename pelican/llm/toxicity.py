@@ -94,7 +94,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id: str = "doc_id", tex
     """
     picked = stored(labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull())
                     .select("text", F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("place"))
-                    .orderBy("place", "label").limit(sample), "labelled")
+                    .orderBy("place", "label").limit(sample).repartition("place"), "labelled")
     learned = toxic_stems(picked)
     gate = frozenset(stem[:4] for stem in learned)
     known, you = frozenset(given), frozenset(SECOND_PERSON)
