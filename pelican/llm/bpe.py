@@ -50,7 +50,7 @@ class Vocabulary:
     NFC and lower case and split by one pattern. Anything else is refused.
     """
 
-    def __init__(self, text: str, cached_words: int = 500_000):
+    def __init__(self, text: str, cached_words: int = 300_000):
         file = json.loads(text)
         model, suffix = file["model"], file["model"]["end_of_word_suffix"]
         steps = [step["type"] for step in file["normalizer"]["normalizers"]]
@@ -195,7 +195,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     def work(column: pa.Array) -> list[pa.Array]:
         return [list_array(*shared.get().encode([text or "" for text in column.to_pylist()]))]
 
-    return add_columns(docs, text, work, f"`{ids}` array<int>", drop=(text,) if drop_text else ())
+    return add_columns(docs, text, work, f"`{ids}` array<int>", drop=(text,) if drop_text else (), limit=2_000_000)
 
 
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -212,4 +212,4 @@ def decode(tokens: DataFrame, vocabulary: str, ids: str = "ids", text: str = "de
         ends = lists.offsets.to_numpy()
         return [pa.array([shared.get().decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.string())]
 
-    return add_columns(tokens, ids, work, f"`{text}` string")
+    return add_columns(tokens, ids, work, f"`{text}` string", limit=1_000_000)

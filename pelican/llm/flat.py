@@ -48,10 +48,10 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def add_columns(df: DataFrame, column: str, compute: Callable[[pa.Array], list[pa.Array]], fields: str,
-                drop: tuple[str, ...] = ()) -> DataFrame:
+                drop: tuple[str, ...] = (), limit: int = RUN_BYTES) -> DataFrame:
     """Add the columns ``fields`` (a schema in DDL) that ``compute`` derives from ``column``.
 
-    ``compute`` gets a run of rows at a time. All other columns pass through, except those in
+    ``compute`` gets a run of rows at a time, of about ``limit`` bytes (or list values). All other columns pass through, except those in
     ``drop``; an input column with the name of a new one is replaced, as with ``withColumn``.
     """
     ship_package(df.sparkSession)
@@ -64,7 +64,7 @@ def add_columns(df: DataFrame, column: str, compute: Callable[[pa.Array], list[p
 
     def work(batches):
         for batch in batches:
-            for start, stop in runs(batch.column(source)):
+            for start, stop in runs(batch.column(source), limit):
                 part = batch.slice(start, stop - start)
                 made = compute(part.column(source))
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in places] + made, names=names)
