@@ -50,7 +50,7 @@ class Vocabulary:
     NFC and lower case and split by one pattern. Anything else is refused.
     """
 
-    def __init__(self, text: str, cached_words: int = 300_000):
+    def __init__(self, text: str, cached_words: int = 200_000):
         file = json.loads(text)
         model, suffix = file["model"], file["model"]["end_of_word_suffix"]
         steps = [step["type"] for step in file["normalizer"]["normalizers"]]
@@ -169,18 +169,16 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class _Shared:
-    """A vocabulary sent to executors once as text and built once per Python worker."""
-
-    built: dict[int, Vocabulary] = {}
+    """A vocabulary sent to executors once as text and built once per task, so its caches end there."""
 
     def __init__(self, df: DataFrame, vocabulary: str):
         self.sent = df.sparkSession.sparkContext.broadcast(vocabulary)
-        self.key = hash(vocabulary)
+        self.built: Vocabulary | None = None
 
     def get(self) -> Vocabulary:
-        if self.key not in self.built:
-            self.built[self.key] = Vocabulary(self.sent.value)
-        return self.built[self.key]
+        if self.built is None:
+            self.built = Vocabulary(self.sent.value)
+        return self.built
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", drop_text: bool = False) -> DataFrame:
@@ -195,7 +193,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     def work(column: pa.Array) -> list[pa.Array]:
         return [list_array(*shared.get().encode([text or "" for text in column.to_pylist()]))]
 
-    return add_columns(docs, text, work, f"`{ids}` array<int>", drop=(text,) if drop_text else (), limit=2_000_000)
+    return add_columns(docs, text, work, f"`{ids}` array<int>", drop=(text,) if drop_text else (), limit=1_500_000)
 
 
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

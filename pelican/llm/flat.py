@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ..session import ship_package
 
-RUN_BYTES = 4_000_000
+RUN_BYTES = 2_000_000
 
 
 def runs(column: pa.Array, limit: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
@@ -68,6 +68,7 @@ def add_columns(df: DataFrame, column: str, compute: Callable[[pa.Array], list[p
                 part = batch.slice(start, stop - start)
                 made = compute(part.column(source))
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in places] + made, names=names)
+        pa.default_memory_pool().release_unused()  # Python workers live on after a task
 
     return df.mapInArrow(work, StructType([df.schema[i] for i in places] + new.fields))
 
