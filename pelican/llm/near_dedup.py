@@ -8,9 +8,10 @@ similarity. Small signatures of long texts are cheap, since only darts before a
 the text's total weight are thrown at all.
 
 Documents that agree on a whole band of coordinates meet in a bucket. No bucket is expanded into
-pairs: its members are compared with its hub, the member that meets most documents in all its
-buckets, and those that differ from the hub are compared with a hub of their own, until a pass
-finds no new link. A link is kept when the exact Jaccard similarity reaches the threshold.
+all its pairs: its members are compared with its hub, the member that meets most documents in all
+its buckets, and those that differ from the hub are compared with a hub of their own, until a pass
+finds no new link. Members that are then still in different groups are compared one by one. A link
+is kept when the exact Jaccard similarity reaches the threshold.
 """
 
 from __future__ import annotations
@@ -134,10 +135,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", thr
                     _sketch(words, bands, rows), "hi long, lo long, bands array<long>, grams array<int>", drop=("__text",))
         .withColumn("row", F.monotonically_increasing_id()), "sketches")
     texts = stored(sketches.groupBy("hi", "lo").agg(F.min("row").alias("row")), "texts")
-    links = find_links(sketches.join(texts.select("row"), "row", "left_semi"), threshold)
-    labels = components(links)
-    classes = (texts.join(labels.withColumnRenamed("node", "row"), "row", "left")
-               .select("hi", "lo", F.coalesce("label", "row").alias("label"), F.col("row").alias("text_row")))
+    labels = linked_groups(sketches.join(texts.select("row"), "row", "left_semi"), threshold)
+    classes = (texts.join(labels.withColumnRenamed("node", "row"), "row")
+               .select("hi", "lo", "label", F.col("row").alias("text_row")))
     members = stored(sketches.select("doc_id", "row", "hi", "lo").join(classes, ["hi", "lo"])
                      .select("doc_id", "row", "label", "text_row"), "members")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first")
@@ -148,27 +148,62 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", thr
                     (F.col("row") == F.col("first.row")).alias("kept"), "row"))
 
 
-def find_links(texts: DataFrame, threshold: float) -> DataFrame:
-    """Links ``a``, ``b`` between different texts (``row``, ``bands``, ``grams``) that are similar enough."""
-    spark = texts.sparkSession
+def similar_pairs(pairs: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with ``similar``: whether the similarity of their texts reaches ``threshold``."""
+    both = F.size(F.array_intersect("grams", "others"))
+    return (pairs.join(grams.select(F.col("row").alias("a"), "grams"), "a")
+            .join(grams.select(F.col("row").alias("b"), F.col("grams").alias("others")), "b")
+            .withColumn("similar", both >= threshold * (F.size("grams") + F.size("others") - both)).drop("grams", "others"))
+
+
+def linked_groups(texts: DataFrame, threshold: float) -> DataFrame:
+    """``node, label`` for every text (``row``, ``bands``, ``grams``): the least row that links lead to.
+
+    Comparing with hubs joins most of each group at a cost in proportion to its size. Every pair of
+    a bucket whose texts are then still in different groups is compared directly, so no link
+    between groups is lost. The largest group of a bucket is never paired with itself.
+    """
     placed = texts.select("row", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     placed = stored(placed.join(shared, "bucket"), "buckets")
     met = placed.groupBy("row").agg(F.sum("members").alias("met"))
     active = stored(placed.select("bucket", "row").join(met, "row"), "buckets")
     grams = stored(texts.join(met.select("row"), "row", "left_semi").select("row", "grams"), "grams")
-    links = spark.createDataFrame([], "a long, b long")
+    tried = texts.sparkSession.createDataFrame([], "a long, b long, similar boolean")
     while True:
         hubs = active.groupBy("bucket").agg(F.max(F.struct("met", "row")).alias("hub"), F.count("*").alias("left"))
         active = active.join(hubs.where("left > 1").select("bucket", F.col("hub.row").alias("hub")), "bucket").where("row <> hub")
         active = stored(active, "buckets")
-        both = F.size(F.array_intersect("grams", "hub_grams"))
-        pairs = (active.select("row", "hub").distinct().join(grams, "row")
-                 .join(grams.select(F.col("row").alias("hub"), F.col("grams").alias("hub_grams")), "hub")
-                 .where(both >= threshold * (F.size("grams") + F.size("hub_grams") - both)))
-        found = stored(pairs.select(F.col("row").alias("a"), F.col("hub").alias("b")), "links")
+        pairs = active.select(F.col("row").alias("a"), F.col("hub").alias("b")).distinct()
+        compared = stored(similar_pairs(pairs, grams, threshold), "compared")
+        tried = tried.union(compared)
+        found = compared.where("similar")
         if found.isEmpty():
-            return links
-        links = links.union(found)
+            break
         active = (active.join(found.select(F.col("a").alias("row"), F.col("b").alias("hub")), ["row", "hub"], "left_anti")
                   .select("bucket", "row", "met"))
+    linked = components(tried.where("similar"))
+    labels = stored(texts.select(F.col("row").alias("node")).join(linked, "node", "left")
+                    .select("node", F.coalesce("label", "node").alias("label")), "labels")
+    between = links_between(placed.where("members > 2").select("bucket", F.col("row").alias("node")).join(labels, "node"),
+                            tried, grams, threshold)
+    if between.isEmpty():
+        return labels
+    merged = components(between).select(F.col("node").alias("label"), F.col("label").alias("least"))
+    return labels.join(merged, "label", "left").select("node", F.coalesce("least", "label").alias("label"))
+
+
+def links_between(members: DataFrame, tried: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` between the groups that still meet in a bucket of ``members`` (``bucket, node, label``)."""
+    main = (members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+            .groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("groups"))
+            .where("groups > 1").select("bucket", F.col("main.label").alias("main")))
+    members = stored(members.join(main, "bucket"), "mixed-buckets")
+    rest = members.where("label <> main").select("bucket", F.col("node").alias("one"), F.col("label").alias("one_label"))
+    pairs = (rest.join(members, "bucket").where("one_label <> label and (label = main or one < node)")
+             .select(F.least("one", "node").alias("a"), F.greatest("one", "node").alias("b"),
+                     F.when(F.col("one") < F.col("node"), F.struct(F.col("one_label").alias("a"), F.col("label").alias("b")))
+                     .otherwise(F.struct(F.col("label").alias("a"), F.col("one_label").alias("b"))).alias("groups"))
+             .distinct()
+             .join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    return stored(similar_pairs(pairs, grams, threshold).where("similar").select("groups.a", "groups.b").distinct(), "links")

@@ -29,6 +29,22 @@ def test_no_documents(no_docs):
     assert exact_groups(no_docs).count() == near_duplicates(no_docs).count() == 0
 
 
+def all_pairs_groups(texts: list[str | None]) -> list[int]:
+    """The least place in its group of near copies for every text, by comparing all pairs."""
+    def runs(text):
+        words = (text or "").lower().split()
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    sets = [runs(t) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            same = sets[a] == sets[b] or len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+            if same and group[a] != group[b]:
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    return group
+
+
 def test_near_groups_match_all_pairs(spark):
     rng = random.Random(5)
     texts = []
@@ -41,22 +57,27 @@ def test_near_groups_match_all_pairs(spark):
             texts.append(" ".join(copy))
     texts += ["", None, "too short", "too short"]
 
-    def runs(text):
-        words = (text or "").lower().split()
-        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
-
-    sets = [runs(t) for t in texts]
-    group = list(range(len(texts)))
-    for a in range(len(texts)):
-        for b in range(a):
-            same = sets[a] == sets[b] or len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
-            if same and group[a] != group[b]:
-                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    group = all_pairs_groups(texts)
     got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.group_id for r in got} == dict(enumerate(group))
     assert all(r.kept == (r.doc_id == r.group_id) for r in got)
 
 
+def test_groups_hold_together_without_their_hub(spark):
+    """Made-up chains: each text is like the next ones, but not like the one that most texts are like."""
+    rng = random.Random(11)
+    texts = []
+    for _ in range(6):
+        words = sentence(rng, 200).split()
+        for step in range(25):
+            texts.append(" ".join(words))
+            for _ in range(3):
+                words[rng.randrange(len(words))] = "step" + str(rng.randrange(9999))
+    want = all_pairs_groups(texts)
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in got} == dict(enumerate(want))
+
+
 def test_one_row_of_each_group_stays(odd_docs):
     got = near_duplicates(odd_docs)
     assert got.count() == odd_docs.count()
