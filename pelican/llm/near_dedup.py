@@ -193,17 +193,36 @@ def linked_groups(texts: DataFrame, threshold: float) -> DataFrame:
     return labels.join(merged, "label", "left").select("node", F.coalesce("least", "label").alias("label"))
 
 
+def shared_sizes(nodes: DataFrame, grams: DataFrame) -> DataFrame:
+    """``node, size, common``: how many shingles each text has, and how many that another of ``nodes`` has too."""
+    inside = grams.withColumnRenamed("row", "node").join(nodes.distinct(), "node", "left_semi")
+    own = (inside.select("node", F.explode("grams").alias("gram"))
+           .groupBy("gram").agg(F.min("node").alias("node"), F.count("*").alias("texts")).where("texts = 1")
+           .groupBy("node").agg(F.count("*").alias("own")))
+    return (inside.select("node", F.size("grams").alias("size")).join(own, "node", "left")
+            .select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")))
+
+
 def links_between(members: DataFrame, tried: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
-    """Links ``a``, ``b`` between the groups that still meet in a bucket of ``members`` (``bucket, node, label``)."""
+    """Links ``a``, ``b`` between the groups that still meet in a bucket of ``members`` (``bucket, node, label``).
+
+    Two texts share at most the shingles that neither has alone. Pairs for which that is too few
+    can't be similar and are never made; this spares most texts at the edge of a large group.
+    """
     main = (members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
             .groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("groups"))
             .where("groups > 1").select("bucket", F.col("main.label").alias("main")))
     members = stored(members.join(main, "bucket"), "mixed-buckets")
-    rest = members.where("label <> main").select("bucket", F.col("node").alias("one"), F.col("label").alias("one_label"))
-    pairs = (rest.join(members, "bucket").where("one_label <> label and (label = main or one < node)")
-             .select(F.least("one", "node").alias("a"), F.greatest("one", "node").alias("b"),
-                     F.when(F.col("one") < F.col("node"), F.struct(F.col("one_label").alias("a"), F.col("label").alias("b")))
-                     .otherwise(F.struct(F.col("label").alias("a"), F.col("one_label").alias("b"))).alias("groups"))
-             .distinct()
-             .join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    return stored(similar_pairs(pairs, grams, threshold).where("similar").select("groups.a", "groups.b").distinct(), "links")
+    for _ in range(2):  # texts that go leave others with more shingles of their own
+        sizes = shared_sizes(members.select("node"), grams).where(F.col("common") >= threshold * F.col("size"))
+        members = stored(members.select("bucket", "node", "label", "main").join(sizes, "node"), "mixed-buckets")
+    members = members.join(members.groupBy("node").agg(F.collect_set("bucket").alias("buckets")), "node")
+    rest = members.where("label <> main").select("bucket", *[F.col(c).alias("one_" + c) for c in ("node", "label", "size", "common", "buckets")])
+    most = F.least("one_common", "common")
+    first = F.array_min(F.array_intersect("one_buckets", "buckets"))  # a pair is made once, however often it meets
+    pairs = (rest.join(members, "bucket").where("one_label <> label and (label = main or one_node < node)")
+             .where((most >= threshold * (F.col("one_size") + F.col("size") - most)) & (first == F.col("bucket")))
+             .select(F.col("one_node").alias("a"), F.col("node").alias("b"), "one_label", "label"))
+    known = tried.select("a", "b").union(tried.select("b", "a"))
+    return stored(similar_pairs(pairs.join(known, ["a", "b"], "left_anti"), grams, threshold).where("similar")
+                  .select(F.col("one_label").alias("a"), F.col("label").alias("b")).distinct(), "links")
