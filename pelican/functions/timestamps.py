@@ -43,12 +43,17 @@ def parse_probe_time(col) -> Column:
     return F.when(c.rlike(PROBE_TIME_PATTERN), wall.try_cast("timestamp_ntz"))
 
 
-def parse_utc_instant(col) -> Column:
-    """``yyyy-MM-ddTHH:mm:ssZ`` as UTC wall time; the year-1 placeholder and bad text give null."""
+def parse_utc_time(col) -> Column:
+    """``yyyy-MM-ddTHH:mm:ssZ`` naming a real time, as UTC wall time; else null."""
     c = _c(col)
     wall = F.concat(F.regexp_extract(c, UTC_INSTANT_PATTERN, 1), F.lit(" "),
                     F.regexp_extract(c, UTC_INSTANT_PATTERN, 2))
-    parsed = F.when(c.rlike(UTC_INSTANT_PATTERN), wall.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(UTC_INSTANT_PATTERN), wall.try_cast("timestamp_ntz"))
+
+
+def parse_utc_instant(col) -> Column:
+    """As ``parse_utc_time``, with the placeholder for a missing time, in year 1, as null."""
+    parsed = parse_utc_time(col)
     return F.when(F.year(parsed) > 1, parsed)
 
 

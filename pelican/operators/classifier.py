@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,6 +162,48 @@ def score(df: DataFrame, coefs: dict[str, float], keep: Sequence[str] = (ROW_ID,
                       predicted_label(F.col("margin")).alias("prediction")))
 
 
+def tie_score(margin: str = "margin") -> Column:
+    """The score that ranks rows: the margin to 9 decimals, so its last bits never decide a tie."""
+    return F.round(margin, 9)
+
+
+def penalty_losses(train: DataFrame, strengths: Sequence[float], fold: str = "fold",
+                   features: Sequence[str] = FEATURES, label: str = LABEL, parallel: int = 4) -> DataFrame:
+    """``(c, log_loss, best)``: cross-validated loss of each penalty strength; ties go to the smaller.
+
+    For each fold, scaler statistics and models come from the other folds only. Up to ``parallel``
+    models are fitted at a time; all rows are then scored for all strengths in one pass.
+    """
+    sizes = {r[0]: (r.pos, r.neg) for r in train.groupBy(fold).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")).collect()}
+    for k in sizes:
+        if any(sum(n[side] for other, n in sizes.items() if other != k) == 0 for side in (0, 1)):
+            raise ValueError(f"the rows outside fold {k} lack a class")
+    stats = {k: stats_dict(scaler_fit(train.where(F.col(fold) != k), features)) for k in sizes}
+
+    def fitted(job: tuple[int, float]) -> dict[str, float]:
+        k, c = job
+        return coefficients(logistic_fit(scale(train.where(F.col(fold) != k), stats[k], keep=(label,)), features, label, c), features)
+
+    jobs = [(k, c) for k in sizes for c in strengths]
+    with ThreadPoolExecutor(parallel) as pool:
+        models = dict(zip(jobs, pool.map(fitted, jobs)))
+
+    def loss(c: float) -> Column:
+        m = F.lit(None).cast("double")
+        for k in sizes:
+            w = {f: models[k, c][f] / s for f, (_, s) in stats[k].items()}
+            shift = models[k, c]["intercept"] - sum(w[f] * mean for f, (mean, _) in stats[k].items())
+            m = F.when(F.col(fold) == k, margin(w, shift)).otherwise(m)
+        z = F.when(F.col(label) == 1, -m).otherwise(m)
+        return F.avg(F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))))  # log(1 + exp(z)) without overflow
+
+    losses = train.agg(*[loss(c).alias(str(i)) for i, c in enumerate(strengths)]).first()
+    best = min(range(len(strengths)), key=lambda i: (losses[i], strengths[i]))
+    return train.sparkSession.createDataFrame(
+        [(float(c), losses[i], i == best) for i, c in enumerate(strengths)], "c double, log_loss double, best boolean")
+
+
 def accuracy(df: DataFrame, label: str = "label", pred: str = "prediction") -> DataFrame:
     """``(n, correct, accuracy)``; accuracy is null when there are no rows."""
     agg = df.agg(F.count(F.lit(1)).alias("n"),
@@ -228,11 +271,10 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "probability") -
     negatives as this one (both second differences are zero). A first point at threshold
     +Infinity with no positives is added. Rates are NaN when a class is absent.
     """
-    counts = _score_counts(df, label, score)
-    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
-    P, N = int(totals.P or 0), int(totals.N or 0)
-    run = with_running_sums(counts, [F.col("score").desc()], {"pos": "tp", "neg": "fp"},
+    run = with_running_sums(_score_counts(df, label, score), [F.col("score").desc()], {"pos": "tp", "neg": "fp"},
                             name="__i", include_next=["pos", "neg"])
+    totals = run.agg(F.max("tp").alias("P"), F.max("fp").alias("N")).first()
+    P, N = int(totals.P or 0), int(totals.N or 0)
     interior_same = ((F.col("__i") > 1) & F.col("next_pos").isNotNull()
                      & (F.col("next_pos") == F.col("pos")) & (F.col("next_neg") == F.col("neg")))
     kept = run.where(~interior_same).select(F.col("score").alias("threshold"), "tp", "fp")

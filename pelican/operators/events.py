@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions.text import run_name, short_sha
-from ..functions.timestamps import parse_utc_instant
+from ..functions.timestamps import parse_utc_instant, parse_utc_time
 
 # Pull-request fields read from a webhook body: output name, JSON path and Spark type.
 PR_FIELDS = (
@@ -27,6 +27,9 @@ PR_FIELDS = (
     ("repo", "$.repository.full_name", "string"),
 )
 
+# What a pull request's history keeps of its last event.
+PR_STATE = ("title", "state", "base_ref", "head_sha")
+
 # Default pull-request filter: accepted actions, open state, base branch main.
 PR_FILTER = {
     "action": ("opened", "edited", "reopened", "synchronize"),
@@ -155,6 +158,64 @@ def explode_alerts(df: DataFrame) -> DataFrame:
         J.field(a, "$.fingerprint").alias("fingerprint"), J.field(a, "$.startsAt").alias("starts_at"))
 
 
+def pull_request_states(df: DataFrame) -> DataFrame:
+    """The pull request that each delivery reports and its state then, one row per delivery.
+
+    ``reason`` says why an event names no pull request, else it is null. Of a repeated delivery the
+    event with the lowest id counts.
+    """
+    v = F.col("__v")
+    read = of_feed(df, "github", "example").select(
+        "delivery_id", "event_id", J.parse_object(F.col("body")).alias("__v")).select(
+        "delivery_id", "event_id", v.isNull().alias("unreadable"),
+        J.field(v, "$.repository.full_name").alias("repo"),
+        J.field(v, "$.pull_request.number", "bigint").alias("pr_number"),
+        J.field(v, "$.pull_request.updated_at").alias("updated_at"),
+        *[J.field(v, path).alias(name) for name, path, _ in PR_FIELDS if name in PR_STATE])
+    first = read.groupBy("delivery_id").agg(F.min_by(F.struct(*read.columns[1:]), "event_id").alias("e")).select("e.*")
+    reason = (F.when(F.col("unreadable"), "not one JSON object").when(F.col("repo").isNull(), "no repository")
+              .when(F.col("pr_number").isNull(), "no pull-request number").when(F.col("updated_at").isNull(), "no update time"))
+    return first.withColumn("updated_at", parse_utc_time("updated_at")).withColumn("reason", reason).drop("unreadable")
+
+
+def latest_pull_requests(states: DataFrame) -> DataFrame:
+    """Each pull request as its last update left it, with its numbers of events and revisions."""
+    last = F.max(F.struct("updated_at", "event_id", *PR_STATE)).alias("last")
+    return states.groupBy("repo", "pr_number").agg(
+        last, F.count("*").alias("events"), F.count_distinct("head_sha").alias("revisions"),
+        F.min("updated_at").alias("first_at")).select(
+        "repo", "pr_number", *[f"last.{c}" for c in PR_STATE], "events", "revisions", "first_at",
+        F.col("last.updated_at").alias("last_at"))
+
+
+def reported_alerts(df: DataFrame) -> DataFrame:
+    """Every alert of every notification, with what identifies its incident.
+
+    ``reason`` says why a body or an alert can't be used, else it is null; ``pos`` counts from 1
+    and is null for a body.
+    """
+    v, a = F.col("__v"), F.col("a")
+    bodies = of_feed(df, "alertmanager", "notify").select("event_id", "delivery_id", J.parse_object(F.col("body")).alias("__v"))
+    items = bodies.select("event_id", "delivery_id", v.isNull().alias("unreadable"),
+                          F.posexplode_outer(J.array_items(v, "$.alerts")).alias("i", "a"))
+    alerts = items.where(F.col("unreadable") | F.col("i").isNotNull()).select(
+        "event_id", "delivery_id", (F.col("i") + 1).alias("pos"), "unreadable",
+        J.field(a, "$.fingerprint").alias("fingerprint"), parse_utc_instant(J.field(a, "$.startsAt")).alias("starts_at"),
+        J.field(a, "$.labels.alertname").alias("alertname"), J.field(a, "$.labels.instance").alias("instance"),
+        F.when(J.field(a, "$.status") == "resolved", parse_utc_instant(J.field(a, "$.endsAt"))).alias("resolved_at"))
+    reason = (F.when(F.col("unreadable"), "not one JSON object").when(F.col("fingerprint").isNull(), "no fingerprint")
+              .when(F.col("starts_at").isNull(), "no start time"))
+    return alerts.withColumn("reason", reason).drop("unreadable")
+
+
+def incidents(alerts: DataFrame) -> DataFrame:
+    """One row per fingerprint and start: what it is about, who reported it, and its end if resolved."""
+    merged = alerts.groupBy("fingerprint", "starts_at").agg(
+        F.min("alertname").alias("alertname"), F.min("instance").alias("instance"),
+        F.count_distinct("delivery_id").alias("deliveries"), F.max("resolved_at").alias("resolved_at"))
+    return merged.withColumn("duration_s", F.timestamp_diff("SECOND", F.col("starts_at"), F.col("resolved_at")))
+
+
 def response_steps(flat: DataFrame) -> DataFrame:
     """Each accepted alert event expanded into its ordered response steps; nothing is executed."""
     steps = F.array(*[F.struct(F.lit(i + 1).alias("step_no"), F.lit(s).alias("step"),

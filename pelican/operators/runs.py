@@ -14,6 +14,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ordering import with_running_sums
+
 KEYS = ("workflow_name", "run_type", "status")
 DECIDED = ("Succeeded", "Failed")
 
@@ -104,6 +106,56 @@ def recent(runs: DataFrame, as_of, seconds: int = 1200) -> DataFrame:
                                .where(F.col("age_s") < seconds))
 
 
+def seconds_between(start: str, end: str) -> F.Column:
+    """Seconds from ``start`` to ``end``, fractions kept."""
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(1e6)
+
+
+def cluster_concurrency(runs: DataFrame) -> DataFrame:
+    """Per cluster: its runs, the most running at once, since when, and the seconds it was busy.
+
+    Every run adds one at its start and takes one away at its finish. Changes are summed per
+    cluster and instant, then added up in one global order of cluster and time: a cluster's changes
+    sum to zero, so the running sum starts anew at the next cluster, and a large cluster is spread
+    over many tasks.
+    """
+    ran = F.coalesce(F.col("finished_at") > F.col("started_at"), F.lit(False)).cast("int")
+    changes = F.array(F.struct(F.col("started_at").alias("at"), F.lit(1).alias("runs"), ran.alias("change")),
+                      F.struct(F.col("finished_at").alias("at"), F.lit(0).alias("runs"), (-ran).alias("change")))
+    instants = (distinct_runs(runs).select("cluster", F.inline(changes)).groupBy("cluster", "at")
+                                   .agg(F.sum("runs").alias("runs"), F.sum("change").alias("change")))
+    ordered = with_running_sums(instants, [F.col("cluster").asc(), F.col("at").asc()], {"change": "running"},
+                                include_next=["at"])
+    busy = F.when(F.col("running") > 0, F.timestamp_diff("MICROSECOND", F.col("at"), F.col("next_at")))
+    per_cluster = ordered.groupBy("cluster").agg(
+        F.sum("runs").alias("runs"), F.max("running").alias("peak"),
+        F.min_by("at", F.struct(-F.col("running"), F.col("at"))).alias("peak_at"),
+        (F.coalesce(F.sum(busy), F.lit(0)) / F.lit(1e6)).alias("busy_s"))
+    return per_cluster.select("cluster", "runs", "peak", F.when(F.col("peak") > 0, F.col("peak_at")).alias("peak_at"),
+                              "busy_s")
+
+
+def outages(runs: DataFrame) -> DataFrame:
+    """Every unbroken sequence of failed runs of a workflow, and the success that ended it.
+
+    Runs are numbered by the successes before them in one global order of workflow and finish time.
+    The failures of an outage share that number with the success that follows, so one aggregate
+    finds both, however many runs a workflow has.
+    """
+    succeeded = F.col("status") == "Succeeded"
+    decided = distinct_runs(runs.where(F.col("status").isin(list(DECIDED)))).select(
+        "workflow_name", "run_id", "finished_at", succeeded.cast("int").alias("success"))
+    ordered = with_running_sums(decided, [F.col("workflow_name"), F.col("finished_at"), F.col("run_id")],
+                                {"success": "successes"})
+    failed = F.col("success") == 0
+    sequences = ordered.groupBy("workflow_name", (F.col("successes") - F.col("success")).alias("before")).agg(
+        F.min(F.when(failed, F.struct("finished_at", "run_id"))).alias("first"), F.count_if(failed).alias("failures"),
+        F.max(F.when(~failed, F.col("finished_at"))).alias("recovered_at"))
+    return sequences.where(F.col("failures") > 0).select(
+        "workflow_name", F.col("first.run_id").alias("first_run_id"), F.col("first.finished_at").alias("failed_at"),
+        "failures", "recovered_at").withColumn("down_s", seconds_between("failed_at", "recovered_at"))
+
+
 def dated_path(started: str = "started_at") -> F.Column:
     """``YYYY/MM/DD/<workflow_name>/<run_id>`` from the run's start date."""
     return F.concat_ws("/", F.date_format(started, "yyyy"), F.date_format(started, "MM"),

@@ -6,9 +6,12 @@ as a table keyed by ``row_id`` so later jobs load them instead of recomputing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.hashing import seeded_md5
 from ..operators import classifier as C
 from ..operators.columnar_json import documents_to_rows, rows_to_documents
 from ..session import fresh_dir, read_table
@@ -63,19 +66,26 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.classification_report(fixed_model_predictions(spark, tables_dir))
 
 
+def ranked_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of the fixed model's rows with the score that ranks them."""
+    return fixed_model_predictions(spark, tables_dir).select("label", C.tie_score().alias("score"))
+
+
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ROC points of the fixed model's probabilities."""
-    return C.roc_curve(fixed_model_predictions(spark, tables_dir))
+    """ROC points of the fixed model; thresholds are probabilities."""
+    points = C.roc_curve(ranked_predictions(spark, tables_dir), score="score")
+    first = F.col("pos") == 1  # its threshold is infinite
+    return points.withColumn("threshold", F.when(first, F.col("threshold")).otherwise(C.probability(F.col("threshold"))))
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact ROC area of the fixed model's probabilities."""
-    return C.roc_auc(fixed_model_predictions(spark, tables_dir))
+    """Exact ROC area of the fixed model."""
+    return C.roc_auc(ranked_predictions(spark, tables_dir), score="score")
 
 
 def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC area from at most 1000 score bins, for inputs too large to sort."""
-    return C.roc_auc_binned(fixed_model_predictions(spark, tables_dir))
+    return C.roc_auc_binned(ranked_predictions(spark, tables_dir), score="score")
 
 
 def prediction_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,9 +149,9 @@ def train_classifier(spark: SparkSession, patients: DataFrame, out: str, seed: i
     save_stage(C.train_test_split(complete, seed=seed, test=test), f"{out}/split")
     split = load_stage(spark, f"{out}/split")
     train = split.where(F.col("split") == "train")
-    stats_df = C.scaler_fit(train)
-    save_stage(stats_df, f"{out}/stats")
-    stats = C.stats_dict(load_stage(spark, f"{out}/stats"))
+    save_stage(C.scaler_fit(train), f"{out}/stats")
+    stats_df = load_stage(spark, f"{out}/stats")
+    stats = C.stats_dict(stats_df)
     save_stage(C.scale(split, stats, keep=("row_id", "split", C.LABEL)), f"{out}/scaled")
     scaled = load_stage(spark, f"{out}/scaled")
     model = C.logistic_fit(scaled.where(F.col("split") == "train"))
@@ -151,7 +161,7 @@ def train_classifier(spark: SparkSession, patients: DataFrame, out: str, seed: i
     save_stage(C.score(test_rows, coefs, keep=("row_id", C.LABEL)), f"{out}/predictions")
     preds = load_stage(spark, f"{out}/predictions").withColumnRenamed(C.LABEL, "label")
     report = C.classification_report(preds)
-    auc = C.roc_auc(preds).select(F.lit("auc").alias("row"), F.lit(None).cast("double").alias("precision"),
+    auc = C.roc_auc(preds.withColumn("score", C.tie_score()), score="score").select(F.lit("auc").alias("row"), F.lit(None).cast("double").alias("precision"),
                                   F.lit(None).cast("double").alias("recall"), F.col("auc").alias("f1"),
                                   F.lit(None).cast("long").alias("support"))
     return report.unionByName(auc)
@@ -202,7 +212,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     save_stage(split, f"{out}/split")
     split = load_stage(spark, f"{out}/split")
     train = split.where(F.col("split") == "train")
-    stats_df = C.scaler_fit(train)
+    save_stage(C.scaler_fit(train), f"{out}/stats")  # a second computation could differ in the last bit
+    stats_df = load_stage(spark, f"{out}/stats")
     stats = C.stats_dict(stats_df)
     model = C.logistic_fit(C.scale(train, stats, keep=(C.LABEL,)))
     save_model(model, stats_df, f"{out}/model")
@@ -211,6 +222,16 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return score_with_saved(other, test_rows, f"{out}/model").select("row_id", "probability")
 
 
+def classifier_penalty_search(spark: SparkSession, tables_dir: str, strengths: Sequence[float] = (0.01, 0.1, 1.0, 10.0, 100.0),
+                              seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Loss of each penalty strength by five-fold cross-validation on the training split, the best one marked."""
+    out = out_dir or fresh_dir(spark, "penalties")
+    train = split_patients(spark, tables_dir, seed).where(F.col("split") == "train")
+    fold = F.conv(F.right(seeded_md5("row_id", seed), F.lit(4)), 16, 10).cast("int") % 5
+    save_stage(train.select(*C.FEATURES, C.LABEL, fold.alias("fold")), f"{out}/train")
+    return C.penalty_losses(load_stage(spark, f"{out}/train"), strengths)
+
+
 def column_json_to_rows(spark: SparkSession, tables_dir: str, chunk: int = 1000) -> DataFrame:
     """Distinct patient rows written as column-oriented JSON documents and parsed back."""
     patients = _patients(spark, tables_dir).distinct()
@@ -289,8 +310,8 @@ UNION ALL SELECT 'weighted avg',
 """
 
 _SCORE_COUNTS_SQL = f"""
-  SELECT probability AS score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
-  FROM ({_CHECK_PREDICTIONS_SQL}) GROUP BY probability"""
+  SELECT round(margin, 9) AS score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM ({_CHECK_PREDICTIONS_SQL}) GROUP BY round(margin, 9)"""
 
 CHECK_MODEL_ROC_AREA_SQL = f"""
 WITH s AS ({_SCORE_COUNTS_SQL}),
@@ -311,7 +332,7 @@ r AS (SELECT score, pos, neg,
 k AS (SELECT score, tp, fp FROM r
       WHERE NOT (i > 1 AND next_pos IS NOT NULL AND next_pos = pos AND next_neg = neg)),
 pts AS (SELECT CAST('inf' AS DOUBLE) AS threshold, 0 AS tp, 0 AS fp, 0 AS j
-        UNION ALL SELECT score, tp, fp, row_number() OVER (ORDER BY score DESC) FROM k)
+        UNION ALL SELECT 1 / (1 + exp(-score)), tp, fp, row_number() OVER (ORDER BY score DESC) FROM k)
 SELECT CAST(j + 1 AS INTEGER) AS pos, threshold,
        CASE WHEN tot.n = 0 THEN CAST('nan' AS DOUBLE) ELSE fp / tot.n END AS fpr,
        CASE WHEN tot.p = 0 THEN CAST('nan' AS DOUBLE) ELSE tp / tot.p END AS tpr

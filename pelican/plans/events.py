@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..operators import events as E
 from ..session import fresh_dir, landed_files, read_table
+from ..sources.stages import load_stage, save_stage
 from ..streaming import triggers as S
 
 
@@ -24,16 +25,24 @@ def deliveries(spark: SparkSession, tables_dir: str, source: str | None = None,
     return events.dropDuplicates(["event_id"])
 
 
+def accepted_pull_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of the accepted pull-request events, one row per event id.
+
+    Bodies are parsed before copies are merged: then only the fields are shuffled, and the filter
+    can't move below the merge, where it would parse every body again.
+    """
+    fields = E.pr_events(read_table(spark, tables_dir, "webhook_events"))
+    return E.match_fields(fields.dropDuplicates(["event_id"]))
+
+
 def event_field_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pull-request events whose action, state and base branch are accepted."""
-    return E.match_fields(E.pr_events(deliveries(spark, tables_dir, "github", "example"))).select(
-        "event_id", "action", "pr_number")
+    return accepted_pull_requests(spark, tables_dir).select("event_id", "action", "pr_number")
 
 
 def event_to_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run parameters of each accepted pull-request event."""
-    accepted = E.match_fields(E.pr_events(deliveries(spark, tables_dir, "github", "example")))
-    return E.bind_pr_parameters(accepted).select("event_id", "pr_title", "pr_number", "short_sha", "run_name")
+    return E.bind_pr_parameters(accepted_pull_requests(spark, tables_dir)).select("event_id", "pr_title", "pr_number", "short_sha", "run_name")
 
 
 def alert_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,6 +108,28 @@ def alert_remediation_trigger(spark: SparkSession, tables_dir: str, out_dir: str
     return S.alert_remediation_stream(spark, landed_files(tables_dir, "webhook_events"), out)
 
 
+def _usable(spark: SparkSession, read: DataFrame, out: str, keys: tuple[str, ...]) -> DataFrame:
+    """Rows of ``read`` without a ``reason``; the others go to ``out/set_aside``. Bodies are parsed once."""
+    save_stage(read, f"{out}/read")
+    stage = load_stage(spark, f"{out}/read")
+    stage.where(F.col("reason").isNotNull()).select(*keys, "reason").write.mode("overwrite").parquet(f"{out}/set_aside")
+    return stage.where(F.col("reason").isNull())
+
+
+def pull_request_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The latest state of every pull request; events that name none are set aside."""
+    out = out_dir or fresh_dir(spark, "pull-requests")
+    states = E.pull_request_states(read_table(spark, tables_dir, "webhook_events"))
+    return E.latest_pull_requests(_usable(spark, states, out, ("event_id",)))
+
+
+def alert_incident_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All notifications about one alert as one incident; what can't be identified is set aside."""
+    out = out_dir or fresh_dir(spark, "incidents")
+    alerts = E.reported_alerts(read_table(spark, tables_dir, "webhook_events"))
+    return E.incidents(_usable(spark, alerts, out, ("event_id", "pos")))
+
+
 # Reference SQL (DuckDB, tables as views) stating what the webhook queries return.
 def _typed(path: str, kind: str = "VARCHAR", doc: str = "body") -> str:
     if kind == "VARCHAR":
@@ -220,3 +251,40 @@ SELECT event_id, branch FROM b
 UNION ALL
 SELECT event_id, 'unmatched' FROM d WHERE event_id NOT IN (SELECT event_id FROM b)
 """
+
+_UPDATED_AT = _typed('$.pull_request.updated_at')
+
+LATEST_PULL_REQUESTS_SQL = f"""
+WITH d AS (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM webhook_events
+           WHERE source = 'github' AND event_name = 'example'
+           QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY event_id) = 1),
+e AS (SELECT event_id, {_typed('$.repository.full_name')} AS repo, {_typed('$.pull_request.number', 'BIGINT')} AS pr_number,
+             {_typed('$.pull_request.title')} AS title, {_typed('$.pull_request.state')} AS state,
+             {_typed('$.pull_request.base.ref')} AS base_ref, {_typed('$.pull_request.head.sha')} AS head_sha,
+             CASE WHEN regexp_full_match({_UPDATED_AT}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z')
+                  THEN CAST(try_strptime({_UPDATED_AT}, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) END AS updated_at
+      FROM d WHERE {_IS_OBJECT}),
+u AS (SELECT * FROM e WHERE repo IS NOT NULL AND pr_number IS NOT NULL AND updated_at IS NOT NULL),
+n AS (SELECT repo, pr_number, count(*) AS events, count(DISTINCT head_sha) AS revisions,
+             min(updated_at) AS first_at, max(updated_at) AS last_at FROM u GROUP BY repo, pr_number),
+l AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY repo, pr_number ORDER BY updated_at DESC, event_id DESC) = 1)
+SELECT repo, pr_number, title, state, base_ref, head_sha, events, revisions, first_at, last_at
+FROM n JOIN l USING (repo, pr_number)
+"""
+
+ALERT_INCIDENTS_SQL = f"""
+WITH d AS (SELECT delivery_id, CASE WHEN json_valid(body) THEN body END AS body FROM webhook_events
+           WHERE source = 'alertmanager' AND event_name = 'notify'),
+o AS (SELECT * FROM d WHERE {_IS_OBJECT} AND json_type(body, '$.alerts') = 'ARRAY'),
+i AS (SELECT delivery_id, json_extract(body, '$.alerts[' || CAST(k AS VARCHAR) || ']') AS a
+      FROM o, range(CAST(json_array_length(body, '$.alerts') AS BIGINT)) AS r(k)),
+f AS (SELECT delivery_id, {_typed('$.fingerprint', doc='a')} AS fingerprint,
+             {_instant(_typed('$.startsAt', doc='a'))} AS starts_at,
+             {_typed('$.labels.alertname', doc='a')} AS alertname, {_typed('$.labels.instance', doc='a')} AS instance,
+             CASE WHEN {_typed('$.status', doc='a')} = 'resolved' THEN {_instant(_typed('$.endsAt', doc='a'))} END AS ended
+      FROM i)
+SELECT fingerprint, starts_at, min(alertname) AS alertname, min(instance) AS instance,
+       count(DISTINCT delivery_id) AS deliveries, max(ended) AS resolved_at,
+       (epoch_us(max(ended)) - epoch_us(starts_at)) // 1000000 AS duration_s
+FROM f WHERE fingerprint IS NOT NULL AND starts_at IS NOT NULL GROUP BY fingerprint, starts_at
+"""

@@ -57,6 +57,16 @@ def run_metrics_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _metrics_stream(spark, landed_files(tables_dir, "workflow_runs"), out)
 
 
+def cluster_concurrency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most workflows running at once in each cluster, and how long it was busy, to size its nodes."""
+    return R.cluster_concurrency(_runs(spark, tables_dir))
+
+
+def workflow_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period in which a workflow's last decided run had failed."""
+    return R.outages(_runs(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, tables as views) stating what the run queries return.
 _DISTINCT_RUNS_SQL = "SELECT DISTINCT ON (run_id) * FROM workflow_runs"
 
@@ -97,3 +107,31 @@ DATED_RUN_PATHS_SQL = f"""
 SELECT run_id, strftime(started_at, '%Y/%m/%d') || '/' || workflow_name || '/' || CAST(run_id AS VARCHAR) AS path
 FROM ({_DISTINCT_RUNS_SQL})
 """
+
+CLUSTER_LOAD_SQL = f"""
+WITH r AS ({_DISTINCT_RUNS_SQL}),
+c AS (SELECT cluster, started_at AS moment, 1 AS change FROM r WHERE finished_at > started_at
+      UNION ALL SELECT cluster, finished_at, -1 FROM r WHERE finished_at > started_at),
+i AS (SELECT cluster, moment, sum(change) AS change FROM c GROUP BY cluster, moment),
+l AS (SELECT cluster, moment, sum(change) OVER w AS running, lead(moment) OVER w AS next_at
+      FROM i WINDOW w AS (PARTITION BY cluster ORDER BY moment)),
+p AS (SELECT cluster, max(running) AS peak, arg_min(moment, (-running, moment)) AS peak_at,
+             sum(epoch_us(next_at) - epoch_us(moment)) FILTER (WHERE running > 0) / 1e6 AS busy_s
+      FROM l GROUP BY cluster)
+SELECT a.cluster, a.runs, CAST(coalesce(p.peak, 0) AS BIGINT) AS peak, p.peak_at, coalesce(p.busy_s, 0) AS busy_s
+FROM (SELECT cluster, count(*) AS runs FROM r GROUP BY cluster) a
+LEFT JOIN p ON p.cluster IS NOT DISTINCT FROM a.cluster
+"""
+
+FAILED_SEQUENCES_SQL = f"""
+WITH d AS (SELECT workflow_name, run_id, finished_at, status FROM ({_DISTINCT_RUNS_SQL})
+           WHERE status IN ('Succeeded', 'Failed')),
+n AS (SELECT *, min(CASE WHEN status = 'Succeeded' THEN (finished_at, run_id) END)
+                  OVER (PARTITION BY workflow_name ORDER BY finished_at, run_id
+                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_success
+      FROM d)
+SELECT workflow_name, arg_min(run_id, (finished_at, run_id)) AS first_run_id, min(finished_at) AS failed_at,
+       count(*) AS failures, next_success[1] AS recovered_at,
+       (epoch_us(next_success[1]) - epoch_us(min(finished_at))) / 1e6 AS down_s
+FROM n WHERE status = 'Failed' GROUP BY workflow_name, next_success
+"""

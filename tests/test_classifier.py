@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 from itertools import product
@@ -174,7 +175,6 @@ def test_batch_scoring_matches_the_exact_minimizer(spark):
 
 @pytest.mark.parametrize("accuracy", [10, 100_000])
 def test_split_band_search_is_exact(spark, accuracy):
-    import hashlib
     from collections import Counter
 
     ids = [i for i in range(3000)] + [7] * 40 + [1234] * 25
@@ -186,3 +186,30 @@ def test_split_band_search_is_exact(spark, accuracy):
     k = math.ceil(0.2 * len(ids))
     want = Counter((i, "test" if pos < k else "train") for pos, i in enumerate(order))
     assert got == want
+
+
+def test_penalty_search_matches_newton_solutions(spark, tmp_path):
+    folder = os.path.join(data_dir(), "sf0.01")
+    strengths = (0.01, 1.0, 100.0)
+    got = {r.c: r for r in classifier.classifier_penalty_search(spark, folder, strengths, out_dir=str(tmp_path)).collect()}
+    rows = classifier.split_patients(spark, folder).where(F.col("split") == "train").toPandas()
+    digests = [hashlib.md5(f"42:{i}".encode()).hexdigest() for i in rows["row_id"]]
+    fold = np.array([int(d[-4:], 16) % 5 for d in digests])
+    x, y = rows[list(C.FEATURES)].to_numpy(float), rows[C.LABEL].to_numpy(float)
+    want = {}
+    for c in strengths:
+        losses = []
+        for k in range(5):
+            mean, std = x[fold != k].mean(axis=0), x[fold != k].std(axis=0)
+            w = newton_logistic((x[fold != k] - mean) / std, y[fold != k], c)
+            margin = w[0] + ((x[fold == k] - mean) / std) @ w[1:]
+            losses.extend(np.logaddexp(0, -(2 * y[fold == k] - 1) * margin))
+        want[c] = np.mean(losses)
+        assert got[c].log_loss == pytest.approx(want[c], abs=1e-6)
+    assert [c for c in strengths if got[c].best] == [min(want, key=want.get)]
+
+
+def test_penalty_search_needs_both_classes_outside_each_fold(spark):
+    rows = spark.createDataFrame([(float(i), i % 2, 0 if i % 2 else i % 5) for i in range(20)], "x double, outcome int, fold int")
+    with pytest.raises(ValueError, match="lack a class"):
+        C.penalty_losses(rows, [1.0], features=("x",))
