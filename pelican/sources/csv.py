@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Stands for an absent value while parsing, so that quoted empty text isn't taken for one.
+NO_VALUE = "\0"
+
+
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Headered CSV files with every value as text and columns named by the header.
 
-    Quoting follows RFC 4180 (a doubled quote inside quotes); an empty field reads as null.
+    Quoting follows RFC 4180 (a doubled quote inside quotes). An empty field reads as null and
+    a quoted empty one as empty text.
     ``multiline`` allows quoted line breaks, which makes each file one split, so parallelism
     comes from the number of files.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
+    return (spark.read.option("header", True).option("inferSchema", False).option("nullValue", NO_VALUE)
                  .option("escape", '"').option("multiLine", multiline).csv(path))
 
 
