@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pelican.llm import bpe, language, licenses, perplexity, toxicity
@@ -100,3 +101,26 @@ def test_toxicity_separates_made_up_insults(spark, odd_docs, no_docs):
     assert score[1] > 0.5 > score[2] and 0 <= score[3] <= 1
     assert {r.score for r in toxicity.score_toxicity(odd_docs, labelled.limit(0)).collect()} == {0.0}
     assert toxicity.score_toxicity(no_docs, labelled).count() == 0
+
+
+@pytest.fixture()
+def many_tasks(spark):
+    """Small shuffles stay in several tasks, as large ones do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_rare_byte_runs_count_however_large_the_corpus_is(spark, odd_docs, many_tasks):
+    # Made up: one name stands three times among many copies of another text.
+    training = spark.createDataFrame([("the river and the stone " * 40,)] * 900 + [("zyqwov",)] * 3, "text string")
+    asked = spark.createDataFrame([(1, "zyqwov"), (2, "zyvowq"), (3, None)], "doc_id int, text string")
+    model = perplexity.ByteModel(perplexity.learn_bytes(training))
+    for common in (5, 1_000_000):  # the result doesn't depend on where prices are looked up
+        score = {r.doc_id: r.score for r in perplexity.score_texts(asked, training, common_runs=common).collect()}
+        for row in asked.collect():
+            assert score[row.doc_id] == pytest.approx(model.score(*perplexity._bytes(pa.array([row.text], pa.string())))[0])
+        # Once the first letter is known, the others of the name are far likelier than not.
+        assert score[1] > -9 and score[1] > score[2] + 6
+    few, all_ = (perplexity.score_texts(odd_docs, odd_docs, common_runs=n) for n in (50, 1_000_000))
+    assert sorted(r.score for r in few.collect()) == pytest.approx(sorted(r.score for r in all_.collect()))
