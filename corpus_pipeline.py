@@ -24,20 +24,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return label_languages(whole, learn_languages(docs), spans=False).where("lang_pred <> 'und'").select("document.*")
 
 
-def without(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without the ids of which ``groups`` keeps no row; null ids stay."""
-    dropped = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, stored so that it stays the same."""
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+
+
+def without(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Numbered ``rows`` without those that ``groups`` does not keep, and without the numbers."""
+    dropped = groups.where(~F.col("kept")).select("doc_id.__row")
+    return rows.join(dropped, "__row", "left_anti").drop("__row")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text: that with the largest id."""
-    return without(docs, exact_groups(docs))
+    """One row of each text: one with the largest id, or with none if no row has one."""
+    rows = numbered(docs)
+    return without(rows, exact_groups(rows.select(F.struct("doc_id", "__row").alias("doc_id"), "text")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
-    return without(docs, near_duplicates(docs))
+    """One row of each group of near copies: one with the smallest id, or with none if no row has one."""
+    rows = numbered(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__row")
+    return without(rows, near_duplicates(rows.select(place.alias("doc_id"), "text")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
