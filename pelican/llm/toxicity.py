@@ -63,12 +63,13 @@ def text_features(text: str, given: frozenset[str], learned: dict[str, float], g
             low.count("!") / size, len(disguised) / n, float(np.log1p(n))]
 
 
-def toxic_stems(labelled: DataFrame, most: int = 1000) -> dict[str, float]:
+def toxic_stems(labelled: DataFrame) -> dict[str, float]:
     """Beginnings of words that mark toxic texts, from ``text`` and ``label`` (1: toxic), with weights.
 
-    Stems of 4 to 8 letters also catch endings that no labelled text has. A stem must stand in at
-    least 5 and 1 % of the toxic texts, and be four times as frequent in them as in the others; its
-    weight is the log of that ratio. If over ``most`` qualify, those of most weight are taken.
+    Stems of 4 to 8 letters also catch endings that no labelled text has. The weight is the log of
+    how many times as frequent a stem is in toxic texts as in others, with its count in toxic texts
+    lowered by two standard errors. All stems for which that is four times or more are taken, so a
+    rare insult needs only a few texts (five, if no other text has it), whatever their share.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w{4,}"), F.lit(0))
     stems = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(*[F.substring(w, 1, n) for n in STEM_LETTERS]))))
@@ -76,9 +77,9 @@ def toxic_stems(labelled: DataFrame, most: int = 1000) -> dict[str, float]:
     toxic, clean = sums[0] or 0, sums[1] - (sums[0] or 0)
     counted = (labelled.select("label", F.explode(stems).alias("stem")).groupBy("stem")
                .agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good")))
-    weight = F.log(F.col("bad") * (clean + 1) / ((F.col("good") + 0.5) * max(toxic, 1)))
-    rows = (counted.where(F.col("bad") >= max(5, 0.01 * toxic)).withColumn("weight", weight).where(F.col("weight") >= math.log(4))
-            .orderBy(F.desc("weight"), F.desc("bad"), "stem").limit(most).collect())
+    sure = F.col("bad") - 2 * F.sqrt("bad")
+    weight = F.log(sure * (clean + 1) / ((F.col("good") + 0.5) * max(toxic, 1)))
+    rows = counted.where(sure > 0).withColumn("weight", weight).where(F.col("weight") >= math.log(4)).select("stem", "weight").collect()
     return {row["stem"]: row["weight"] for row in rows}
 
 
@@ -86,16 +87,18 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id: str = "doc_id", tex
                    sample: int = 20_000, given: list[str] = INSULTS) -> DataFrame:
     """``doc_id, score`` for every row of ``docs``: the probability (0 to 1) that its text is toxic.
 
-    ``labelled`` has ``text`` and ``label`` (1: toxic, 0: not). The words, trees and calibration
-    learn from at most ``sample`` of its rows, picked by a hash of the text; a quarter of them is
-    for calibration only. Null and empty texts are scored like others, with all features 0. Without
-    labels of both kinds every text gets the share of toxic labels, or 0 if there are none. Null
-    texts and labels teach nothing. Repeated rows are scored one by one.
+    ``labelled`` has ``text`` and ``label`` (1: toxic, 0: not); copies of a text with one label
+    count once. The words are learned from all of it, the trees and calibration from about
+    ``sample`` of its texts, picked by a hash; a quarter of them is for calibration only. Null and
+    empty texts are scored like others, with all features 0. Without labels of both kinds every
+    text gets the share of toxic labels, or 0 if there are none. Null texts and labels teach
+    nothing. Repeated rows are scored one by one.
     """
-    picked = stored(labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull())
-                    .select("text", F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("place"))
-                    .orderBy("place", "label").limit(sample).repartition("place"), "labelled")
-    learned = toxic_stems(picked)
+    texts = stored(labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull())
+                   .select("text", F.col("label").cast("int").alias("label")).distinct(), "labelled")
+    learned = toxic_stems(texts)
+    share = min(1.0, sample / max(1, texts.count()))
+    picked = texts.withColumn("place", F.xxhash64("text")).where(F.pmod(F.shiftright("place", 2), F.lit(1_000_000)) < 1_000_000 * share)
     gate = frozenset(stem[:4] for stem in learned)
     known, you = frozenset(given), frozenset(SECOND_PERSON)
 

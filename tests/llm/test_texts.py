@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pelican.llm import bpe, language, licenses, perplexity, toxicity
 
@@ -124,3 +125,15 @@ def test_rare_byte_runs_count_however_large_the_corpus_is(spark, odd_docs, many_
         assert score[1] > -9 and score[1] > score[2] + 6
     few, all_ = (perplexity.score_texts(odd_docs, odd_docs, common_runs=n) for n in (50, 1_000_000))
     assert sorted(r.score for r in few.collect()) == pytest.approx(sorted(r.score for r in all_.collect()))
+
+
+def test_many_copies_and_rare_insults_among_labels(spark):
+    # Made up: one harmless text fills the sample if copies count, and one insult is in 8 of 1,500 toxic texts.
+    rows = [("you idiot, text{0}" if i % 2 else "text{0} about stones").format(i) for i in range(3000)]
+    rows = [(text, i % 2) for i, text in enumerate(rows)] + [(f"text{i} about grumblix{i}", 1) for i in range(8)]
+    copied = spark.range(2000).selectExpr("concat('copied ', id) AS text").orderBy(F.xxhash64("text")).first()["text"]
+    labelled = spark.createDataFrame(rows + [(copied, 0)] * 3000, "text string, label int")
+    assert "grumblix" in toxicity.toxic_stems(labelled.distinct())
+    asked = spark.createDataFrame([(1, "you idiot"), (2, "a river")], "doc_id int, text string")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, labelled, sample=1000).collect()}
+    assert score[1] > 0.5 > score[2]
