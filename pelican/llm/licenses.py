@@ -22,24 +22,35 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
-#: Notices and opening paragraphs of common licences, as their publishers word them.
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the [{}] as published
+ by the Free Software Foundation, either [version {}] of the License, or (at your option) any later version"""
+
+#: Notices and opening paragraphs of common licences, as their publishers word them. Words in
+#: brackets tell a licence from others with nearly the same notice.
 TEMPLATES = [
     ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
      associated documentation files (the "Software"), to deal in the Software without restriction, including without
      limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"""),
-    ("apache-2", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+    ("apache-2", """Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except in
      compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
     ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
      that the following conditions are met"""),
-    ("gpl-3", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-     Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
-     any later version"""),
-    ("gpl-3", "licensed under the GNU General Public License, version 3"),
-    ("gpl-2", "licensed under the GNU General Public License, version 2"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("gpl-3", _GNU.format("GNU General Public License", "3")),
+    ("gpl-2", _GNU.format("GNU General Public License", "2")),
+    ("gpl-2", """This program is free software; you can redistribute it and/or modify it under the terms of the
+     [GNU General Public License version 2] as published by the Free Software Foundation"""),
+    ("lgpl-3", _GNU.format("GNU Lesser General Public License", "3")),
+    ("lgpl-2.1", _GNU.format("GNU Lesser General Public License", "2.1")),
+    ("lgpl-2", _GNU.format("GNU Lesser General Public License", "2").replace("2] of", "2 of]")),
+    ("lgpl-2", _GNU.format("GNU Library General Public License", "2")),
+    ("agpl-3", _GNU.format("GNU Affero General Public License", "3")),
+    *[(f"gpl-{n}", f"licensed under the [GNU General Public License{v}{n}]") for n in (2, 3) for v in (", version ", " v")],
+    ("mpl-2", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
+    *[(label, f"This work is licensed under a Creative Commons [{name} {version}] License")
+      for label, name in [("cc-by", "Attribution"), ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-nc", "Attribution-NonCommercial"),
+                          ("cc-by-nd", "Attribution-NoDerivatives"), ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+                          ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives")]
+      for version in ("4.0 International", "3.0 Unported")],
 ]
 
 _WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -57,6 +68,7 @@ class TemplateAutomaton:
         self.phrases = [(label, words_of(text)) for label, text in phrases.items()]
         self.labels = [label for label, _ in templates]
         self.sizes = [len(words_of(text)) for _, text in templates]
+        self.deciding = [[b" %b " % b" ".join(words_of(part)) for part in re.findall(r"\[(.*?)\]", text, re.DOTALL)] for _, text in templates]
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
         at: list[dict[int, int]] = [{}]  # per state, a place where its runs end in each template
@@ -139,14 +151,14 @@ class TemplateAutomaton:
             runs.append((len(words), length, state))
         return found, runs
 
-    def chains(self, runs: list[tuple[int, int, int]], gap: int) -> list[tuple[str, int, int, float]]:
-        """Spans (label, first word, words, coverage) of runs that follow each other in a template."""
+    def chains(self, runs: list[tuple[int, int, int]], gap: int) -> list[tuple[int, int, int, float]]:
+        """Spans (template, first word, words, coverage) of runs that follow each other in a template."""
         open_: dict[int, list[int]] = {}
         spans = []
 
         def close(number: int) -> None:
             first, end, _, covered = open_.pop(number)
-            spans.append((self.labels[number], first, end - first, min(1.0, covered / self.sizes[number])))
+            spans.append((number, first, end - first, min(1.0, covered / self.sizes[number])))
 
         for end, length, state in runs:
             for number, place in self.places[state].items():
@@ -163,6 +175,21 @@ class TemplateAutomaton:
             close(number)
         return spans
 
+    def quotes(self, words: list[bytes], runs: list[tuple[int, int, int]], gap: int, coverage: float) -> list[tuple[str, int, int, float]]:
+        """Spans (label, first word, words, coverage) that hold enough of a template and all its deciding words.
+
+        Where spans overlap, that of the best covered template stays, and the longest of equals.
+        """
+        best: list[tuple[int, int, int, float]] = []
+        for span in sorted(self.chains(runs, gap), key=lambda s: (-s[3], -s[2], s[1], s[0])):
+            number, first, n, share = span
+            if share < coverage:
+                break
+            inside = b" %b " % b" ".join(words[first:first + n])
+            if all(part in inside for part in self.deciding[number]) and all(first >= at + m or at >= first + n for _, at, m, _ in best):
+                best.append(span)
+        return [(self.labels[number], *place) for number, *place in sorted(best, key=lambda s: s[1])]
+
 
 def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES,
                   templates: list[tuple[str, str]] = TEMPLATES, shortest: int = 4, gap: int = 12, coverage: float = 0.6) -> DataFrame:
@@ -171,7 +198,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
     New columns: ``n_words``; ``phrases``, a list of ``label, first_word`` for every place where a
     phrase's words stand in a row; ``spans``, a list of ``label, first_word, words, coverage`` for
     chained runs of ``shortest`` or more words, at most ``gap`` words apart, that cover at least
-    ``coverage`` of a template. Null, empty and wordless texts get 0 and empty lists. Columns of
+    ``coverage`` of a template and all its words in brackets; of overlapping ones the best. Null, empty and wordless texts get 0 and empty lists. Columns of
     these names are replaced, all others pass through.
     """
     built: list[TemplateAutomaton] = []
@@ -186,7 +213,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
             counts.append(len(words))
             named.append([{"label": label, "first_word": first} for first, _, label in found])
             quoted.append([{"label": label, "first_word": first, "words": n, "coverage": share}
-                           for label, first, n, share in built[0].chains(runs, gap) if share >= coverage])
+                           for label, first, n, share in built[0].quotes(words, runs, gap, coverage)])
         place = [("label", pa.string()), ("first_word", pa.int64())]
         return [pa.array(counts, pa.int64()), pa.array(named, pa.list_(pa.struct(place))),
                 pa.array(quoted, pa.list_(pa.struct([*place, ("words", pa.int64()), ("coverage", pa.float64())])))]

@@ -137,3 +137,16 @@ def test_many_copies_and_rare_insults_among_labels(spark):
     asked = spark.createDataFrame([(1, "you idiot"), (2, "a river")], "doc_id int, text string")
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, labelled, sample=1000).collect()}
     assert score[1] > 0.5 > score[2]
+
+
+GNU_NOTICE = """/* This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public
+ * License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version. */"""
+
+
+@pytest.mark.parametrize("label, words", [("gpl-2", ("program", "", "2")), ("gpl-3", ("program", "", "3")), ("lgpl-2.1", ("library", "Lesser ", "2.1")),
+                                          ("lgpl-2", ("library", "Library ", "2")), ("lgpl-2", ("library", "Lesser ", "2")),
+                                          ("lgpl-3", ("library", "Lesser ", "3")), ("agpl-3", ("program", "Affero ", "3"))])
+def test_notices_that_differ_in_a_word_get_their_own_label(label, words):
+    automaton = licenses.TemplateAutomaton(licenses.PHRASES, licenses.TEMPLATES)
+    text = licenses.words_of(GNU_NOTICE.format(*words))
+    assert [span[0] for span in automaton.quotes(text, automaton.scan(text, 4)[1], 12, 0.6)] == [label]
