@@ -11,7 +11,8 @@ Documents that agree on a whole band of coordinates meet in a bucket. No bucket
 all its pairs: its members are compared with its hub, the member that meets most documents in all
 its buckets, and those that differ from the hub are compared with a hub of their own, until a pass
 finds no new link. Members that are then still in different groups are compared one by one. A link
-is kept when the exact Jaccard similarity reaches the threshold.
+is kept when the exact Jaccard similarity reaches the threshold. ``near_duplicates`` gives every
+element the weight 1, so that signatures estimate the same similarity that decides about links.
 """
 
 from __future__ import annotations
