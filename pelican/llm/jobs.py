@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir, read_table
-from . import bpe, exact_dedup, language, licenses, mixing, near_dedup, neighbours, perplexity, toxicity, warc
+from . import bpe, exact_dedup, language, licenses, mixing, near_dedup, neighbours, perplexity, sharding, toxicity, warc
 
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +88,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
         warc.sha1_base32(F.col("payload")).alias("payload_digest"), "record_type",
         F.col("refers_to").cast(pages.schema["page_id"].dataType).alias("refers_to"), "intact")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents dealt to 24 shards of near equal byte size."""
+    assigned = sharding.assign_shards(read_table(spark, tables_dir, "documents"), 24)
+    return assigned.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                           F.lit(None).cast("int").alias("grown_shard"))
