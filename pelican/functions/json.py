@@ -22,29 +22,31 @@ _LEAF_TYPES = {
 }
 
 
-def _single_value(text) -> Column:
+def parse_value(text) -> Column:
     """The one JSON value that makes up the whole text, or null (also for trailing text).
 
-    The parser stops after the first whole value. Text that closes an array early doesn't close an
-    object, so a text is one value only if it parses inside both. Repeated keys are allowed where
-    the session allows them; the last one counts.
+    The parser stops after the first whole value, and text can close an array early. So the text is
+    parsed once, in an array before a hash of itself: only one whole value leaves the hash as the
+    second item. Repeated keys are allowed where the session allows them; the last one counts.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), _c(text), F.lit("}")))
+    mark = F.xxhash64(_c(text))
+    listed = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(","), mark.cast("string"), F.lit("]")))
     items = F.try_variant_get(listed, "$", "array<variant>")
-    return F.when((F.size(items) == 1) & named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    # One-element lists let the checks look at the parsed items without parsing again.
+    single = F.filter(F.array(items), lambda a: (F.size(a) == 2) & F.equal_null(F.try_variant_get(F.get(a, F.lit(1)), "$", "bigint"), mark))
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
 def parse_object(text) -> Column:
     """The body as a VARIANT when it is exactly one JSON object, else null."""
     t = _c(text)
-    return F.when(t.rlike(r"^[ \t\r\n]*\{"), _single_value(t))
+    return F.when(t.rlike(r"^[ \t\r\n]*\{"), parse_value(t))
 
 
 def parse_array(text) -> Column:
     """The body as a VARIANT when it is exactly one JSON array, else null."""
     t = _c(text)
-    return F.when(t.rlike(r"^[ \t\r\n]*\["), _single_value(t))
+    return F.when(t.rlike(r"^[ \t\r\n]*\["), parse_value(t))
 
 
 def field(value, path: str, kind: str = "string") -> Column:

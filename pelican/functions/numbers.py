@@ -58,15 +58,15 @@ def scale_int(col, factor: int = 2) -> Column:
     return F.try_multiply(parse_python_int(col), F.lit(factor).cast(EXACT_INTEGER)).cast(EXACT_INTEGER)
 
 
-NUMERAL_PATTERN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?$"
+NUMERAL_PATTERN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?\z"
 
 
 def numeral_equals(text, exact) -> Column:
     """Three-valued: null when ``text`` is not a signed decimal numeral, else whether it equals ``exact``.
 
-    The numeral may have a fraction, so ``8.0`` equals 8. The comparison is exact.
+    The numeral may have a fraction, so ``8.0`` equals 8, but nothing around it. The comparison is exact.
     """
-    t = strip_whitespace(text)
+    t = _c(text)
     is_num = t.rlike(NUMERAL_PATTERN)
     sign = F.regexp_extract(t, NUMERAL_PATTERN, 1)
     whole = F.regexp_extract(t, NUMERAL_PATTERN, 2)

@@ -3,6 +3,9 @@
 Every function accepts a batch or a streaming DataFrame of landed deliveries
 ``(event_id, received_at, source, event_name, delivery_id, ref_sha, body)``. Bodies are parsed
 once into a VARIANT and fields are read by path with their JSON type checked.
+
+Rows that share an event id are copies. Jobs merge them after a body was parsed: then only fields
+are shuffled, and no filter on a field can move below the merge, where it would parse bodies again.
 """
 
 from __future__ import annotations
@@ -91,71 +94,71 @@ def match_fields(df: DataFrame, accepted: Mapping[str, Sequence[str]] = PR_FILTE
     return df.where(cond)
 
 
-def bind_pr_parameters(df: DataFrame) -> DataFrame:
-    """One parameter record per accepted pull-request event: title, number, short hash, run name."""
+def bind_pr_parameters(df: DataFrame, *others: str) -> DataFrame:
+    """One parameter record per accepted pull-request event: title, number, short hash, run name.
+
+    Columns named in ``others`` are kept too.
+    """
     return df.select("event_id", F.col("title").alias("pr_title"), "pr_number",
                      short_sha(F.col("head_sha")).alias("short_sha"),
-                     run_name(PR_RUN_PREFIX, F.col("pr_number"), F.col("head_sha")).alias("run_name"))
+                     run_name(PR_RUN_PREFIX, F.col("pr_number"), F.col("head_sha")).alias("run_name"), *others)
 
 
-def alert_envelopes(df: DataFrame, source: str = "alertmanager", name: str | None = "notify") -> DataFrame:
-    """Alert notifications with the envelope fields used for filtering."""
-    v = J.parse_object(F.col("body"))
-    feed = of_feed(df, source, name).select("event_id", v.alias("__v"))
-    return feed.select("event_id", "__v",
-                       J.field(F.col("__v"), "$.status").alias("status"),
-                       J.field(F.col("__v"), "$.commonLabels.severity").alias("severity"),
-                       J.field(F.col("__v"), "$.commonLabels.alertname").alias("alertname"),
-                       J.array_length(F.col("__v"), "$.alerts").alias("alerts"))
+def alert_notifications(df: DataFrame, source: str = "alertmanager", name: str | None = "notify") -> DataFrame:
+    """Alert notifications with the envelope fields used for filtering and the first alert's labels."""
+    v = F.col("__v")
+    feed = of_feed(df, source, name).select("event_id", J.parse_object(F.col("body")).alias("__v"))
+    return feed.select("event_id", J.field(v, "$.status").alias("status"),
+                       J.field(v, "$.commonLabels.severity").alias("severity"),
+                       J.field(v, "$.commonLabels.alertname").alias("alertname"),
+                       J.array_length(v, "$.alerts").alias("alerts"),
+                       *[J.field(v, f"$.alerts[0].labels.{k}").alias(k) for k in FIRST_ALERT_LABELS])
 
 
 def alert_passes() -> Column:
-    return ((F.col("status") == ALERT_STATUS) & (F.col("severity") == ALERT_SEVERITY)
-            & (F.col("alertname") == ALERT_NAME))
+    return F.coalesce((F.col("status") == ALERT_STATUS) & (F.col("severity") == ALERT_SEVERITY)
+                      & (F.col("alertname") == ALERT_NAME), F.lit(False))
 
 
 def alert_filter(df: DataFrame) -> DataFrame:
     """Notifications that are firing, critical and for the miner alert, tested on the envelope."""
-    return alert_envelopes(df).where(F.coalesce(alert_passes(), F.lit(False)))
+    return alert_notifications(df).dropDuplicates(["event_id"]).where(alert_passes())
 
 
 def first_alert_labels(alerts: DataFrame) -> DataFrame:
     """Replace each passing notification by four labels of its first alert."""
-    return alerts.where(F.col("alerts") > 0).select(
-        "event_id", *[J.field(F.col("__v"), f"$.alerts[0].labels.{k}").alias(k) for k in FIRST_ALERT_LABELS])
+    return alerts.where(F.col("alerts") > 0).select("event_id", *FIRST_ALERT_LABELS)
 
 
 def extract_alert_paths(df: DataFrame) -> DataFrame:
-    """Typed envelope and first-alert fields of every alert notification that parses."""
-    v = J.parse_object(F.col("body"))
-    feed = of_feed(df, "alertmanager").select("event_id", v.alias("__v")).where(F.col("__v").isNotNull())
-    first = F.col("__v")
-    return feed.select(
-        "event_id",
-        J.field(first, "$.status").alias("status"),
-        J.field(first, "$.commonLabels.severity").alias("severity"),
-        J.field(first, "$.commonLabels.alertname").alias("alertname"),
-        J.array_length(first, "$.alerts").alias("n_alerts"),
-        parse_utc_instant(J.field(first, "$.alerts[0].startsAt")).alias("first_starts_at"),
-        parse_utc_instant(J.field(first, "$.alerts[0].endsAt")).alias("first_ends_at"))
+    """Typed envelope and first-alert fields of every alert notification.
 
-
-def unreadable(df: DataFrame, parse, reason: str) -> DataFrame:
-    """Events whose body ``parse`` rejects, as ``event_id, reason``."""
-    return df.where(parse(F.col("body")).isNull()).select("event_id", F.lit(reason).alias("reason"))
+    ``reason`` says why a body can't be read, else it is null.
+    """
+    v = F.col("__v")
+    feed = of_feed(df, "alertmanager").select("event_id", J.parse_object(F.col("body")).alias("__v"))
+    fields = feed.select(
+        "event_id",
+        J.field(v, "$.status").alias("status"),
+        J.field(v, "$.commonLabels.severity").alias("severity"),
+        J.field(v, "$.commonLabels.alertname").alias("alertname"),
+        J.array_length(v, "$.alerts").alias("n_alerts"),
+        J.field(v, "$.alerts[0].startsAt").alias("first_starts_at"), J.field(v, "$.alerts[0].endsAt").alias("first_ends_at"),
+        F.when(v.isNull(), "not one JSON object").alias("reason"))
+    return (fields.dropDuplicates(["event_id"]).withColumn("first_starts_at", parse_utc_instant("first_starts_at"))
+            .withColumn("first_ends_at", parse_utc_instant("first_ends_at")))
 
 
 def explode_alerts(df: DataFrame) -> DataFrame:
     """One row per alert of every notification that parses, numbered from 1 in list order."""
-    v = J.parse_object(F.col("body"))
-    feed = of_feed(df, "alertmanager").select("event_id", v.alias("__v")).where(F.col("__v").isNotNull())
-    items = feed.select("event_id", F.posexplode(J.array_items(F.col("__v"), "$.alerts")).alias("i", "a"))
-    a = F.col("a")
-    return items.select(
-        "event_id", (F.col("i") + 1).cast("int").alias("pos"),
+    feed = of_feed(df, "alertmanager").select("event_id", J.parse_object(F.col("body")).alias("__v"))
+    fields = F.transform(J.array_items(F.col("__v"), "$.alerts"), lambda a: F.struct(
         J.field(a, "$.status").alias("status"), J.field(a, "$.labels.alertname").alias("alertname"),
         J.field(a, "$.labels.severity").alias("severity"), J.field(a, "$.labels.pod").alias("pod"),
-        J.field(a, "$.fingerprint").alias("fingerprint"), J.field(a, "$.startsAt").alias("starts_at"))
+        J.field(a, "$.fingerprint").alias("fingerprint"), J.field(a, "$.startsAt").alias("starts_at")))
+    items = feed.select("event_id", fields.alias("alerts")).dropDuplicates(["event_id"])
+    return (items.select("event_id", F.posexplode("alerts").alias("i", "a"))
+            .select("event_id", (F.col("i") + 1).cast("int").alias("pos"), "a.*"))
 
 
 def pull_request_states(df: DataFrame) -> DataFrame:
@@ -227,48 +230,45 @@ def response_steps(flat: DataFrame) -> DataFrame:
 
 
 def pr_lookup(df: DataFrame, is_pr: bool = True) -> DataFrame:
-    """Pull requests of a fetched list whose head commit is the asked one, as five text fields."""
-    v = J.parse_array(F.col("body"))
-    feed = of_feed(df, "github-api", "pulls").select("event_id", "ref_sha", v.alias("__v"))
-    feed = feed.where(F.col("__v").isNotNull())
-    if not is_pr:
-        placeholder = F.struct(*[F.lit(NOT_A_PR).alias(n) for n in ("number", "sha", "headref", "base", "baseref")])
-        return feed.select("event_id", F.array(placeholder).alias("prs"))
-    items = J.array_items(F.col("__v"))
+    """Pull requests of a fetched list whose head commit is the asked one, as five text fields.
+
+    ``reason`` says why a body is no such list, else it is null.
+    """
+    feed = of_feed(df, "github-api", "pulls").select("event_id", "ref_sha", J.parse_array(F.col("body")).alias("__v"))
 
     def text(e, path):
         return F.coalesce(J.field(e, path, "bigint").cast("string"), J.field(e, path, "string"))
 
-    matching = F.filter(items, lambda e: F.coalesce(J.field(e, "$.head.sha") == F.col("ref_sha"), F.lit(False)))
-    shaped = F.transform(matching, lambda e: F.struct(
-        text(e, "$.number").alias("number"), J.field(e, "$.head.sha").alias("sha"),
-        J.field(e, "$.head.ref").alias("headref"), J.field(e, "$.base.sha").alias("base"),
-        J.field(e, "$.base.ref").alias("baseref")))
-    empty = F.array().cast("array<struct<number:string,sha:string,headref:string,base:string,baseref:string>>")
-    return feed.select("event_id", F.when(F.col("ref_sha").isNull(), empty)
-                                     .otherwise(F.coalesce(shaped, empty)).alias("prs"))
+    if is_pr:
+        matching = F.filter(J.array_items(F.col("__v")), lambda e: F.coalesce(J.field(e, "$.head.sha") == F.col("ref_sha"), F.lit(False)))
+        found = F.transform(matching, lambda e: F.struct(
+            text(e, "$.number").alias("number"), J.field(e, "$.head.sha").alias("sha"),
+            J.field(e, "$.head.ref").alias("headref"), J.field(e, "$.base.sha").alias("base"),
+            J.field(e, "$.base.ref").alias("baseref")))
+    else:
+        found = F.array(F.struct(*[F.lit(NOT_A_PR).alias(n) for n in ("number", "sha", "headref", "base", "baseref")]))
+    reason = F.when(F.col("__v").isNull(), "not one JSON array")
+    return feed.select("event_id", found.alias("prs"), reason.alias("reason")).dropDuplicates(["event_id"])
 
 
 def route(df: DataFrame) -> DataFrame:
     """Tag each event with every handling branch whose condition holds, else ``unmatched``."""
-    v_obj = J.parse_object(F.col("body"))
-    is_pr = ((F.col("source") == "github") & (F.col("event_name") == "example"))
-    passed_pr = F.lit(True)
-    fields = {out: J.field(F.col("__v"), path, kind) for out, path, kind in PR_FIELDS}
-    for col, values in PR_FILTER.items():
-        passed_pr = passed_pr & F.coalesce(fields[col].isin(list(values)), F.lit(False))
-    is_alert = (F.col("source") == "alertmanager") & (F.col("event_name") == "notify")
-    passed_alert = F.coalesce(
-        (J.field(F.col("__v"), "$.status") == ALERT_STATUS)
-        & (J.field(F.col("__v"), "$.commonLabels.severity") == ALERT_SEVERITY)
-        & (J.field(F.col("__v"), "$.commonLabels.alertname") == ALERT_NAME), F.lit(False))
-    is_lookup = ((F.col("source") == "github-api") & (F.col("event_name") == "pulls")
-                 & J.parse_array(F.col("body")).isNotNull())
+    v = F.col("__v")
+
+    def feed(source, name):
+        return (F.col("source") == source) & (F.col("event_name") == name)
+
+    fields = {name: J.field(v, path, kind) for name, path, kind in PR_FIELDS}
+    accepted = feed("github", "example")
+    for name, values in PR_FILTER.items():
+        accepted = accepted & fields[name].isin(list(values))
+    alert = (feed("alertmanager", "notify") & (J.field(v, "$.status") == ALERT_STATUS)
+             & (J.field(v, "$.commonLabels.severity") == ALERT_SEVERITY)
+             & (J.field(v, "$.commonLabels.alertname") == ALERT_NAME))
     branches = F.array_compact(F.array(
-        F.when(is_pr & F.col("__v").isNotNull() & passed_pr, F.lit("pr_trigger")),
-        F.when(is_alert & passed_alert, F.lit("alert_response")),
-        F.when(is_lookup, F.lit("pr_lookup"))))
-    tagged = df.select("event_id", "source", "event_name", "body", v_obj.alias("__v")).select(
-        "event_id", branches.alias("b"))
+        F.when(accepted, "pr_trigger"), F.when(alert, "alert_response"),
+        F.when(feed("github-api", "pulls") & J.array_items(v).isNotNull(), "pr_lookup")))
+    tagged = (df.select("event_id", "source", "event_name", J.parse_value(F.col("body")).alias("__v"))
+              .select("event_id", branches.alias("b")).dropDuplicates(["event_id"]))
     return tagged.select("event_id", F.explode(F.when(F.size("b") > 0, F.col("b"))
                                                .otherwise(F.array(F.lit("unmatched")))).alias("branch"))

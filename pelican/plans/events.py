@@ -5,34 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import json as J
 from ..operators import events as E
 from ..session import fresh_dir, landed_files, read_table
 from ..sources.stages import load_stage, save_stage
 from ..streaming import triggers as S
 
 
-def deliveries(spark: SparkSession, tables_dir: str, source: str | None = None,
-               name: str | None = None) -> DataFrame:
-    """Landed deliveries, one per event id (rows sharing an event id are copies).
-
-    With ``source`` (and ``name``) only that feed is read: the filter comes before the
-    deduplication so it reaches the Parquet scan and only the feed's rows are shuffled.
-    """
-    events = read_table(spark, tables_dir, "webhook_events")
-    if source is not None:
-        events = E.of_feed(events, source, name)
-    return events.dropDuplicates(["event_id"])
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "webhook_events")
 
 
 def accepted_pull_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fields of the accepted pull-request events, one row per event id.
-
-    Bodies are parsed before copies are merged: then only the fields are shuffled, and the filter
-    can't move below the merge, where it would parse every body again.
-    """
-    fields = E.pr_events(read_table(spark, tables_dir, "webhook_events"))
-    return E.match_fields(fields.dropDuplicates(["event_id"]))
+    """Fields of the accepted pull-request events, one row per event id."""
+    return E.match_fields(E.pr_events(_events(spark, tables_dir)).dropDuplicates(["event_id"]))
 
 
 def event_field_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,41 +32,37 @@ def event_to_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert notifications that are firing, critical and for the miner alert."""
-    return E.alert_filter(deliveries(spark, tables_dir, "alertmanager", "notify")).select("event_id", "alerts")
+    return E.alert_filter(_events(spark, tables_dir)).select("event_id", "alerts")
 
 
 def first_alert_flatten(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four labels of the first alert of each passing notification; empty ones are set aside."""
     out = out_dir or fresh_dir(spark, "first-alerts")
-    passed = E.alert_filter(deliveries(spark, tables_dir, "alertmanager", "notify"))
-    passed.where(F.col("alerts") == 0).select("event_id").write.mode("overwrite").parquet(f"{out}/set_aside")
-    return E.first_alert_labels(passed)
+    passed = E.alert_filter(_events(spark, tables_dir)).withColumn("reason", F.when(F.col("alerts") == 0, "no alerts"))
+    return E.first_alert_labels(_usable(spark, passed, out, ("event_id",)))
 
 
 def json_path_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed fields of alert notification bodies; bodies that are not an object are set aside."""
     out = out_dir or fresh_dir(spark, "alert-fields")
-    alerts = deliveries(spark, tables_dir, "alertmanager")
-    E.unreadable(alerts, J.parse_object, "not one JSON object").write.mode("overwrite").parquet(f"{out}/set_aside")
-    return E.extract_alert_paths(alerts)
+    return _usable(spark, E.extract_alert_paths(_events(spark, tables_dir)), out, ("event_id",)).drop("reason")
 
 
 def explode_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per alert inside every notification."""
-    return E.explode_alerts(deliveries(spark, tables_dir, "alertmanager"))
+    return E.explode_alerts(_events(spark, tables_dir))
 
 
 def pr_lookup_by_commit(spark: SparkSession, tables_dir: str, is_pr: bool = True, out_dir: str | None = None) -> DataFrame:
     """Pull requests of fetched lists whose head commit is the asked one; other bodies are set aside."""
     out = out_dir or fresh_dir(spark, "pr-lookup")
-    lists = deliveries(spark, tables_dir, "github-api", "pulls")
-    E.unreadable(lists, J.parse_array, "not one JSON array").write.mode("overwrite").parquet(f"{out}/set_aside")
-    return E.pr_lookup(lists, is_pr)
+    return (_usable(spark, E.pr_lookup(_events(spark, tables_dir), is_pr), out, ("event_id",))
+            .select("event_id", F.coalesce("prs", F.array()).alias("prs")))
 
 
 def conditional_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivery tagged with each handling branch that applies."""
-    return E.route(deliveries(spark, tables_dir))
+    return E.route(_events(spark, tables_dir))
 
 
 def event_stream_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

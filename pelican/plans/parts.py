@@ -18,7 +18,7 @@ def json_parts_scan(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Readable part documents with their integer foo; other documents are set aside."""
     out = out_dir or fresh_dir(spark, "part-scan")
     parsed = _parsed(spark, tables_dir)
-    parsed.join(P.readable_parts(parsed).select("doc_id"), "doc_id", "left_anti").select("doc_id").write.mode("overwrite").parquet(f"{out}/set_aside")
+    parsed.where("not valid").select("doc_id").write.mode("overwrite").parquet(f"{out}/set_aside")
     return P.readable_parts(parsed)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators import events as E
-from .feeds import read_all, read_earlier, run_available, write_batch_partition
+from .feeds import read_all, read_landed, run_available, write_batch_partition
 
 WEBHOOK_SCHEMA = ("event_id bigint, received_at timestamp_ntz, source string, event_name string, "
                   "delivery_id string, ref_sha string, body string")
@@ -25,47 +25,34 @@ def doubler_cases():
     return F.array(*[F.struct(F.lit(i).alias("input"), F.lit(e).alias("expected")) for i, e in E.DOUBLER_CASES])
 
 
-class FirstPerKey:
-    """``foreachBatch`` handler keeping the first row per key across the whole stream.
+class AppendBatch:
+    """``foreachBatch`` handler that writes the rows of each batch under its id."""
 
-    Within a batch the row with the lowest ``order`` wins (an aggregate, combined map-side).
-    A key already written by an earlier batch is dropped, unless this batch brings a lower
-    ``order`` for it (rows landed out of order): then the lower one is written too and
-    ``latest_firsts`` picks it, so the result does not depend on batching. The distinct
-    ``(key, order)`` pairs of each batch are kept too, so that later repeats can be counted;
-    copies of one event, in one batch or across batches, count once.
-    """
-
-    def __init__(self, key: str, order: str, columns, log_path: str, counts_path: str):
-        self.key, self.order, self.columns = key, order, list(columns)
-        self.log_path, self.counts_path = log_path, counts_path
+    def __init__(self, path: str):
+        self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        others = [c for c in self.columns if c != self.key]
-        cand = (batch.groupBy(self.key)
-                     .agg(F.min_by(F.struct(*others), F.col(self.order)).alias("__r")))
-        cand = cand.checkpoint(eager=True)
-        firsts = cand.select(self.key, "__r.*")
-        earlier = read_earlier(spark, self.log_path, batch_id)
-        if earlier is not None:
-            known = earlier.groupBy(self.key).agg(F.min(self.order).alias("__known"))
-            firsts = (firsts.join(known, self.key, "left")
-                            .where(F.col("__known").isNull() | (F.col(self.order) < F.col("__known")))
-                            .drop("__known"))
-        write_batch_partition(firsts, self.log_path, batch_id)
-        write_batch_partition(batch.select(self.key, self.order).distinct(), self.counts_path, batch_id)
+        write_batch_partition(batch, self.path, batch_id)
 
 
-def latest_firsts(log: DataFrame, key: str, order: str, columns) -> DataFrame:
-    """The row with the lowest ``order`` per key over every batch written by ``FirstPerKey``."""
-    others = [c for c in columns if c != key]
-    return log.groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("__r")).select(key, "__r.*")
+def pr_parameters(events: DataFrame) -> DataFrame:
+    """Accepted pull-request events, one per event id, bound to their run parameters.
 
+    ``batch_time`` is the time of the micro-batch that first brought the event.
+    """
+    fresh = E.pr_events(events).withColumn("batch_time", F.current_timestamp()).dropDuplicates(["event_id"])
+    return E.bind_pr_parameters(E.match_fields(fresh), "batch_time")
 
-def accepted_pr_parameters(events: DataFrame) -> DataFrame:
-    """Accepted pull-request events bound to their run parameters."""
-    return E.bind_pr_parameters(E.match_fields(E.pr_events(events)))
+
+def first_events(parameters: DataFrame) -> DataFrame:
+    """Keyed streaming state: for each run name its event with the lowest id, and how many it had.
+
+    ``is_new`` tells whether this micro-batch brought that event. It is false for a run name that
+    only saw repeats, so those need no look at earlier output.
+    """
+    first = F.min_by(F.struct(*RUN_COLUMNS[1:], "batch_time"), "event_id").alias("first")
+    return (parameters.groupBy("run_name").agg(first, F.count("*").alias("events"))
+            .select("run_name", "first.*", "events", (F.col("first.batch_time") == F.current_timestamp()).alias("is_new")))
 
 
 def pr_test_trigger_stream(spark: SparkSession, landed: str, out: str, glob: str | None = None,
@@ -73,28 +60,28 @@ def pr_test_trigger_stream(spark: SparkSession, landed: str, out: str, glob: str
     """Record one doubler test run per run name from the landed webhook stream.
 
     Returns the action table: one row per run name from its accepted event with the lowest
-    event id, with the fixed assertion cases.
+    event id, with the fixed assertion cases. A run is appended when its name is first seen, and
+    again only if an event with a lower id lands later; the lowest counts.
     """
-    stream = accepted_pr_parameters(read_landed_events(spark, landed, glob, max_files_per_trigger))
-    handler = FirstPerKey("run_name", "event_id", RUN_COLUMNS, f"{out}/runs", f"{out}/seen")
-    run_available(stream.writeStream.foreachBatch(handler), f"{out}/checkpoint")
-    runs = read_all(spark, f"{out}/runs", "run_name string, event_id bigint, pr_number bigint, "
-                                          "pr_title string, short_sha string, batch_id bigint")
-    runs = latest_firsts(runs, "run_name", "event_id", RUN_COLUMNS)
-    return runs.select(*RUN_COLUMNS, doubler_cases().alias("cases"))
+    runs = first_events(pr_parameters(read_landed_events(spark, landed, glob, max_files_per_trigger))).where("is_new")
+    writer = runs.select(*RUN_COLUMNS).writeStream.outputMode("update").foreachBatch(AppendBatch(f"{out}/runs"))
+    run_available(writer, f"{out}/checkpoint")
+    actions = read_all(spark, f"{out}/runs", "run_name string, event_id bigint, pr_number bigint, "
+                                             "pr_title string, short_sha string, batch_id bigint")
+    first = F.min_by(F.struct(*RUN_COLUMNS[1:]), "event_id").alias("first")
+    return actions.groupBy("run_name").agg(first).select("run_name", "first.*", doubler_cases().alias("cases"))
 
 
 def event_dedup_stream(spark: SparkSession, landed: str, out: str, glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """One action per run name across the stream, with the number of dropped later events."""
-    stream = accepted_pr_parameters(read_landed_events(spark, landed, glob, max_files_per_trigger))
-    handler = FirstPerKey("run_name", "event_id", ("run_name", "event_id"), f"{out}/runs", f"{out}/seen")
-    run_available(stream.writeStream.foreachBatch(handler), f"{out}/checkpoint")
-    runs = latest_firsts(read_all(spark, f"{out}/runs", "run_name string, event_id bigint, batch_id bigint"),
-                         "run_name", "event_id", ("run_name", "event_id"))
-    seen = read_all(spark, f"{out}/seen", "run_name string, event_id bigint, batch_id bigint")
-    dropped = seen.groupBy("run_name").agg((F.count_distinct("event_id") - 1).alias("dropped"))
-    return runs.join(dropped, "run_name").select("run_name", "event_id", "dropped")
+    names = first_events(pr_parameters(read_landed_events(spark, landed, glob, max_files_per_trigger)))
+    writer = (names.select("run_name", "event_id", (F.col("events") - 1).alias("dropped"))
+              .writeStream.outputMode("update").foreachBatch(AppendBatch(f"{out}/names")))
+    run_available(writer, f"{out}/checkpoint")
+    published = read_all(spark, f"{out}/names", "run_name string, event_id bigint, dropped bigint, batch_id bigint")
+    last = F.max_by(F.struct("event_id", "dropped"), "batch_id").alias("last")
+    return published.groupBy("run_name").agg(last).select("run_name", "last.*")
 
 
 class AlertSteps:
@@ -104,7 +91,7 @@ class AlertSteps:
         self.steps_path, self.aside_path = steps_path, aside_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        passed = E.alert_filter(batch).select("event_id", "__v", "alerts").checkpoint(eager=True)
+        passed = batch.checkpoint(eager=True)
         write_batch_partition(E.response_steps(E.first_alert_labels(passed)), self.steps_path, batch_id)
         aside = passed.where(F.col("alerts") == 0).select("event_id", F.lit("no alerts").alias("reason"))
         write_batch_partition(aside, self.aside_path, batch_id)
@@ -117,8 +104,7 @@ def alert_remediation_stream(spark: SparkSession, landed: str, out: str, glob: s
     Rows sharing an event id are one delivery and are collapsed with streaming state;
     redeliveries carry new event ids and are kept.
     """
-    feed = E.of_feed(read_landed_events(spark, landed, glob, max_files_per_trigger), "alertmanager", "notify")
-    stream = feed.dropDuplicates(["event_id"])
+    stream = E.alert_filter(read_landed_events(spark, landed, glob, max_files_per_trigger))
     handler = AlertSteps(f"{out}/steps", f"{out}/set_aside")
     run_available(stream.writeStream.foreachBatch(handler), f"{out}/checkpoint")
     steps = read_all(spark, f"{out}/steps", "event_id bigint, step_no int, step string, pod string, "
@@ -139,6 +125,4 @@ def event_stream_scan(spark: SparkSession, landed: str, out: str, glob: str | No
 
 def read_landed_events(spark: SparkSession, landed: str, glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    from .feeds import read_landed
-
     return read_landed(spark, landed, StructType.fromDDL(WEBHOOK_SCHEMA), glob, max_files_per_trigger)

@@ -62,7 +62,8 @@ def test_pr_lookup_placeholder(spark):
     rows = [(1, None, "github-api", "pulls", "d1", "abc", '[{"number": 1, "head": {"sha": "abc"}}]'),
             (2, None, "github-api", "pulls", "d2", "abc", '{"not": "a list"}')]
     got = E.pr_lookup(spark.createDataFrame(rows, SCHEMA), is_pr=False).collect()
-    assert [(r.event_id, [tuple(p) for p in r.prs]) for r in got] == [(1, [("0000",) * 5])]
+    assert [(r.event_id, [tuple(p) for p in r.prs]) for r in got if r.reason is None] == [(1, [("0000",) * 5])]
+    assert [(r.event_id, r.reason) for r in got if r.reason] == [(2, "not one JSON array")]
 
 
 def test_pr_fields_and_filter_on_odd_bodies(spark):
@@ -103,3 +104,9 @@ def test_alert_steps_are_ordered_and_empty_alerts_set_aside(spark):
     assert {r.event_id for r in steps} == {1}
     assert all((r.pod, r.namespace, r.instance, r.container) == ("p", "n", "i", "c") for r in steps)
     assert [r.condition for r in steps if r.condition] == ["scan-image not Succeeded"]
+
+
+@pytest.mark.parametrize("job", [events.alert_filter, events.explode_items, events.conditional_route, events.event_to_parameters])
+def test_bodies_are_parsed_once(spark, job):
+    plan = job(spark, os.path.join(data_dir(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
