@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.trips import TYPE, validated_rides
-from ..session import fresh_dir, read_table
+from ..session import fresh_dir, landed_files, read_table
 from ..sources import archives as A
+from ..streaming.ingest import ride_ingest_stream
 
 
 def archive_unpack(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,6 +32,16 @@ def scheduled_ride_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
     return valid.groupBy(TYPE).agg(F.count(F.lit(1)).alias("rides"), F.sum("duration_ms").alias("total_ms"))
 
 
+def incremental_ride_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest only the archives that earlier runs with the same ``out_dir`` have not seen.
+
+    Returns the log: the outcome of every archive so far, with its members and rides. The rides are
+    appended to the ride table below ``out_dir`` (see ``streaming.ingest.ride_table``).
+    """
+    out = out_dir or fresh_dir(spark, "incremental-ingest")
+    return ride_ingest_stream(spark, landed_files(tables_dir, "trip_archives"), out)
+
+
 def archive_fetch(spark: SparkSession, tables_dir: str, timeout: float = 10.0) -> DataFrame:
     """Download every listed archive URL again, keeping URL, status, content and error.
 

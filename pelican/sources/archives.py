@@ -34,9 +34,12 @@ BATCH_ROWS = 20_000
 
 
 def _unpack_one(archive_id, status, content) -> Iterator[dict]:
-    """The members of one archive, one at a time; a damaged or locked archive gives only the reason."""
+    """The members of one archive, one at a time, then a row that says it was read.
+
+    A failed, damaged or locked archive gives only the reason.
+    """
     if status != 200 or content is None:
-        yield dict(kind="aside", archive_id=archive_id, reason=f"fetch failed with status {status}")
+        yield dict(kind="failed", archive_id=archive_id, reason=f"fetch failed with status {status}")
         return
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
@@ -51,9 +54,10 @@ def _unpack_one(archive_id, status, content) -> Iterator[dict]:
                 number += 1
                 yield dict(kind="member", archive_id=archive_id, member_no=number, member=info.filename,
                            size=len(data), content=data)
+            yield dict(kind="read", archive_id=archive_id)
     except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError,
             RuntimeError) as exc:  # an encrypted or unsupported member is a RuntimeError
-        yield dict(kind="aside", archive_id=archive_id, reason=f"unreadable archive: {exc}")
+        yield dict(kind="unreadable", archive_id=archive_id, reason=f"unreadable archive: {exc}")
 
 
 def _frame(rows: list[dict], schema: str) -> pd.DataFrame:
@@ -81,15 +85,17 @@ def _spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
-def unpack(archives: DataFrame) -> DataFrame:
-    """Every member of every readable archive, plus set-aside rows for the others.
+def unpack(archives: DataFrame, spread: bool = True) -> DataFrame:
+    """Every member of every readable archive, and one row that tells how each archive fared.
 
-    ``kind`` is ``member`` (with member_no, member name, size and bytes) or ``aside`` (with the
-    reason: a failed fetch, a cut-off or non-ZIP body, or a bad checksum).
+    ``kind`` is ``member`` (with member_no, member name, size and bytes); or, once per archive,
+    ``read``, ``failed`` (not fetched) or ``unreadable`` (a cut-off or non-ZIP body, or a bad
+    checksum), the latter two with the reason. Archives are dealt out to tasks first, unless
+    ``spread`` is false because they already are.
     """
     ship_package(archives.sparkSession)
-    src = _spread(archives.select("archive_id", "http_status", "content"), "archive_id")
-    return src.mapInPandas(_unpack_batches, UNPACK_SCHEMA)
+    src = archives.select("archive_id", "http_status", "content")
+    return (_spread(src, "archive_id") if spread else src).mapInPandas(_unpack_batches, UNPACK_SCHEMA)
 
 
 def members(unpacked: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def members(unpacked: DataFrame) -> DataFrame:
 
 
 def set_aside(unpacked: DataFrame) -> DataFrame:
-    return unpacked.where(F.col("kind") == "aside").select("archive_id", "reason")
+    return unpacked.where(F.col("kind").isin("failed", "unreadable")).select("archive_id", "reason")
 
 
 def _writer(root: str):

@@ -32,11 +32,14 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(f"stream failed: {error}")
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id=<id>``; a replayed batch replaces itself."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, *above: str) -> None:
+    """Write one micro-batch's rows under ``batch_id=<id>``; a replayed batch replaces itself.
+
+    Columns named in ``above`` become folders over those of the batches.
+    """
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+       .partitionBy(*above, "batch_id").parquet(path))
 
 
 def nothing_written(error: AnalysisException) -> bool:

@@ -61,3 +61,11 @@ def test_csv_members_read_by_header(spark):
     rides = A.csv_rides(A.members(A.unpack(archives(spark))))
     got = sorted((r.ride_id, r.rideable_type, r.ended_at) for r in rides.collect())
     assert got == [("r1", "classic_bike", "2026-01-01 00:10:00"), ("r2", "electric, bike", None)]
+
+
+def test_fetch_keeps_content_status_and_errors(spark, tmp_path):
+    (tmp_path / "a.zip").write_bytes(b"some bytes")
+    urls = [((tmp_path / "a.zip").as_uri(),), ((tmp_path / "missing.zip").as_uri(),), ("no url at all",)]
+    got = {r.url: r for r in A.fetch(spark.createDataFrame(urls, "url string")).collect()}
+    assert bytes(got[urls[0][0]].content) == b"some bytes" and got[urls[0][0]].status == 200 and got[urls[0][0]].error is None
+    assert all(got[u].content is None and got[u].status is None and got[u].error for (u,) in urls[1:])
