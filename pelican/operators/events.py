@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import json as J
@@ -219,6 +219,39 @@ def incidents(alerts: DataFrame) -> DataFrame:
     return merged.withColumn("duration_s", F.timestamp_diff("SECOND", F.col("starts_at"), F.col("resolved_at")))
 
 
+def notifications(df: DataFrame) -> DataFrame:
+    """Alert notifications with when they came and what their envelope says."""
+    v = F.col("__v")
+    feed = of_feed(df, "alertmanager", "notify").select("event_id", "delivery_id", "received_at", J.parse_object(F.col("body")).alias("__v"))
+    return feed.select("event_id", "delivery_id", "received_at", J.field(v, "$.status").alias("status"),
+                       J.field(v, "$.commonLabels.severity").alias("severity"), J.field(v, "$.commonLabels.alertname").alias("alertname"))
+
+
+def first_of_delivery(df: DataFrame) -> DataFrame:
+    """Of each delivery the event with the lowest id."""
+    others = [c for c in df.columns if c != "delivery_id"]
+    return df.groupBy("delivery_id").agg(F.min_by(F.struct(*others), "event_id").alias("e")).select("delivery_id", "e.*")
+
+
+def bursts(df: DataFrame, quiet: str = "1 hour") -> DataFrame:
+    """Firing notifications of one alert, each at most ``quiet`` after the one before it.
+
+    Two notifications in one window of that length always belong together. So they are first summed
+    per window, and only those sums are put in order: their number depends on the time covered, not
+    on how often an alert fires.
+    """
+    firing = df.where((F.col("status") == ALERT_STATUS) & F.col("alertname").isNotNull())
+    sums = (firing.groupBy("alertname", F.window("received_at", quiet).alias("w"))
+            .agg(F.min("received_at").alias("started_at"), F.max("received_at").alias("last_at"), F.count("*").alias("n"),
+                 F.count_if(F.col("severity") == ALERT_SEVERITY).alias("severe")))
+    order = Window.partitionBy("alertname").orderBy("started_at")
+    before = F.lag("last_at").over(order)
+    starts = F.when(before + F.expr(f"INTERVAL {quiet}") >= F.col("started_at"), 0).otherwise(1)
+    return (sums.withColumn("starts", starts).withColumn("burst", F.sum("starts").over(order)).groupBy("alertname", "burst")
+            .agg(F.min("started_at").alias("started_at"), F.max("last_at").alias("last_at"),
+                 F.sum("n").alias("notifications"), F.sum("severe").alias("critical")).drop("burst"))
+
+
 def response_steps(flat: DataFrame) -> DataFrame:
     """Each accepted alert event expanded into its ordered response steps; nothing is executed."""
     steps = F.array(*[F.struct(F.lit(i + 1).alias("step_no"), F.lit(s).alias("step"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import events as E
+from ..operators.shapes import body_shapes, schema_report
 from ..session import fresh_dir, landed_files, read_table
 from ..sources.stages import load_stage, save_stage
 from ..streaming import triggers as S
@@ -89,6 +90,18 @@ def alert_remediation_trigger(spark: SparkSession, tables_dir: str, out_dir: str
     return S.alert_remediation_stream(spark, landed_files(tables_dir, "webhook_events"), out)
 
 
+def alert_bursts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Firing notifications of each alert in bursts parted by an hour of quiet, from the landed stream."""
+    out = out_dir or fresh_dir(spark, "alert-bursts")
+    return S.alert_burst_stream(spark, landed_files(tables_dir, "webhook_events"), out)
+
+
+def webhook_schema_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every field path and JSON type in each feed's bodies; unreadable bodies are set aside."""
+    out = out_dir or fresh_dir(spark, "webhook-schemas")
+    return schema_report(_usable(spark, body_shapes(_events(spark, tables_dir)), out, ("event_id",)))
+
+
 def _usable(spark: SparkSession, read: DataFrame, out: str, keys: tuple[str, ...]) -> DataFrame:
     """Rows of ``read`` without a ``reason``; the others go to ``out/set_aside``. Bodies are parsed once."""
     save_stage(read, f"{out}/read")

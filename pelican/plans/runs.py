@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import runs as R
 from ..session import fresh_dir, landed_files, read_table
 from ..sinks.documents import write_dated_runs
+from ..streaming.runs import failure_rate_stream
 from ..streaming.runs import run_metrics_stream as _metrics_stream
 
 
@@ -57,6 +58,12 @@ def run_metrics_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _metrics_stream(spark, landed_files(tables_dir, "workflow_runs"), out)
 
 
+def failure_rate_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each workflow's failure rate over 24 hours, in windows an hour apart, kept by a stream."""
+    out = out_dir or fresh_dir(spark, "failure-rates")
+    return failure_rate_stream(spark, landed_files(tables_dir, "workflow_runs"), out)
+
+
 def cluster_concurrency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most workflows running at once in each cluster, and how long it was busy, to size its nodes."""
     return R.cluster_concurrency(_runs(spark, tables_dir))

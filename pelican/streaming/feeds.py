@@ -42,6 +42,16 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, *above: str)
        .partitionBy(*above, "batch_id").parquet(path))
 
 
+class AppendBatch:
+    """``foreachBatch`` handler that writes the rows of each batch under its id."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, self.path, batch_id)
+
+
 def nothing_written(error: AnalysisException) -> bool:
     """Whether a read failed because its folder is missing or empty, not because it is damaged."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from ..operators import runs as R
-from .feeds import nothing_written, read_landed, run_available, write_batch_partition
+from .feeds import AppendBatch, nothing_written, read_all, read_landed, run_available, write_batch_partition
 
 RUN_SCHEMA = ("run_id bigint, workflow_name string, run_type string, status string, cluster string, "
               "started_at timestamp_ntz, finished_at timestamp_ntz, duration_s double, "
@@ -75,3 +75,29 @@ def run_metrics_stream(spark: SparkSession, landed: str, out: str, glob: str | N
     if state is None:
         state = spark.createDataFrame([], R.GROUP_STATE_SCHEMA)
     return R.metrics_from_state(state)
+
+
+def failure_rates(runs: DataFrame, length: str = "24 hours", step: str = "1 hour") -> DataFrame:
+    """Decided runs and failures of each workflow in every window of ``length`` that starts each ``step``.
+
+    A run lies in all windows that hold its finish time; windows without a decided run have no row.
+    """
+    decided = runs.where(F.col("status").isin(*R.DECIDED)).select("run_id", "workflow_name", "status", "finished_at").dropDuplicates(["run_id"])
+    return (decided.groupBy("workflow_name", F.window("finished_at", length, step).alias("w"))
+            .agg(F.count("*").alias("runs"), F.count_if(F.col("status") == "Failed").alias("failed"))
+            .select("workflow_name", F.col("w.start").alias("window_start"), "runs", "failed", (F.col("failed") / F.col("runs")).alias("failure_rate")))
+
+
+def failure_rate_stream(spark: SparkSession, landed: str, out: str, glob: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the failure rates from landed run records and return them after the last batch.
+
+    Counts per window and the run ids seen are streaming state without a time limit, so a record
+    counts however late it arrives. Each batch publishes the windows that it changed below ``out/rates``.
+    """
+    rates = failure_rates(read_landed(spark, landed, StructType.fromDDL(RUN_SCHEMA), glob, max_files_per_trigger))
+    run_available(rates.writeStream.outputMode("update").foreachBatch(AppendBatch(f"{out}/rates")), f"{out}/checkpoint")
+    published = read_all(spark, f"{out}/rates", "workflow_name string, window_start timestamp_ntz, runs bigint, "
+                                                "failed bigint, failure_rate double, batch_id bigint")
+    last = F.max_by(F.struct("runs", "failed", "failure_rate"), "batch_id").alias("last")
+    return published.groupBy("workflow_name", "window_start").agg(last).select("workflow_name", "window_start", "last.*")

@@ -8,12 +8,14 @@ repeats nor loses actions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators import events as E
-from .feeds import read_all, read_landed, run_available, write_batch_partition
+from .feeds import AppendBatch, read_all, read_landed, run_available, write_batch_partition
 
 WEBHOOK_SCHEMA = ("event_id bigint, received_at timestamp_ntz, source string, event_name string, "
                   "delivery_id string, ref_sha string, body string")
@@ -25,16 +27,6 @@ def doubler_cases():
     return F.array(*[F.struct(F.lit(i).alias("input"), F.lit(e).alias("expected")) for i, e in E.DOUBLER_CASES])
 
 
-class AppendBatch:
-    """``foreachBatch`` handler that writes the rows of each batch under its id."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, self.path, batch_id)
-
-
 def pr_parameters(events: DataFrame) -> DataFrame:
     """Accepted pull-request events, one per event id, bound to their run parameters.
 
@@ -44,15 +36,15 @@ def pr_parameters(events: DataFrame) -> DataFrame:
     return E.bind_pr_parameters(E.match_fields(fresh), "batch_time")
 
 
-def first_events(parameters: DataFrame) -> DataFrame:
-    """Keyed streaming state: for each run name its event with the lowest id, and how many it had.
+def first_events(events: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Keyed streaming state: for each ``key`` its event with the lowest id, and how many it had.
 
-    ``is_new`` tells whether this micro-batch brought that event. It is false for a run name that
-    only saw repeats, so those need no look at earlier output.
+    ``events`` have a ``batch_time``. ``is_new`` tells whether this micro-batch brought that event. It
+    is false for a key that only saw repeats, so those need no look at earlier output.
     """
-    first = F.min_by(F.struct(*RUN_COLUMNS[1:], "batch_time"), "event_id").alias("first")
-    return (parameters.groupBy("run_name").agg(first, F.count("*").alias("events"))
-            .select("run_name", "first.*", "events", (F.col("first.batch_time") == F.current_timestamp()).alias("is_new")))
+    first = F.min_by(F.struct(*columns, "batch_time"), "event_id").alias("first")
+    return (events.groupBy(key).agg(first, F.count("*").alias("events"))
+            .select(key, "first.*", "events", (F.col("first.batch_time") == F.current_timestamp()).alias("is_new")))
 
 
 def pr_test_trigger_stream(spark: SparkSession, landed: str, out: str, glob: str | None = None,
@@ -63,7 +55,8 @@ def pr_test_trigger_stream(spark: SparkSession, landed: str, out: str, glob: str
     event id, with the fixed assertion cases. A run is appended when its name is first seen, and
     again only if an event with a lower id lands later; the lowest counts.
     """
-    runs = first_events(pr_parameters(read_landed_events(spark, landed, glob, max_files_per_trigger))).where("is_new")
+    parameters = pr_parameters(read_landed_events(spark, landed, glob, max_files_per_trigger))
+    runs = first_events(parameters, "run_name", RUN_COLUMNS[1:]).where("is_new")
     writer = runs.select(*RUN_COLUMNS).writeStream.outputMode("update").foreachBatch(AppendBatch(f"{out}/runs"))
     run_available(writer, f"{out}/checkpoint")
     actions = read_all(spark, f"{out}/runs", "run_name string, event_id bigint, pr_number bigint, "
@@ -75,7 +68,8 @@ def pr_test_trigger_stream(spark: SparkSession, landed: str, out: str, glob: str
 def event_dedup_stream(spark: SparkSession, landed: str, out: str, glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """One action per run name across the stream, with the number of dropped later events."""
-    names = first_events(pr_parameters(read_landed_events(spark, landed, glob, max_files_per_trigger)))
+    parameters = pr_parameters(read_landed_events(spark, landed, glob, max_files_per_trigger))
+    names = first_events(parameters, "run_name", ["event_id"])
     writer = (names.select("run_name", "event_id", (F.col("events") - 1).alias("dropped"))
               .writeStream.outputMode("update").foreachBatch(AppendBatch(f"{out}/names")))
     run_available(writer, f"{out}/checkpoint")
@@ -113,6 +107,23 @@ def alert_remediation_stream(spark: SparkSession, landed: str, out: str, glob: s
     return steps.drop("batch_id")
 
 
+def alert_burst_stream(spark: SparkSession, landed: str, out: str, glob: str | None = None,
+                       max_files_per_trigger: int | None = None, quiet: str = "1 hour") -> DataFrame:
+    """Bursts of firing notifications of one alert, parted by more than ``quiet`` without any.
+
+    The stream keeps one notification per delivery, the one with the lowest event id, and appends it
+    below ``out/notifications``. Bursts are drawn from all of them at the end, so a notification that
+    lands late can still join two bursts.
+    """
+    events = E.notifications(read_landed_events(spark, landed, glob, max_files_per_trigger)).withColumn("batch_time", F.current_timestamp())
+    kept = ["event_id", "received_at", "status", "severity", "alertname"]
+    fresh = first_events(events, "delivery_id", kept).where("is_new").select("delivery_id", *kept)
+    run_available(fresh.writeStream.outputMode("update").foreachBatch(AppendBatch(f"{out}/notifications")), f"{out}/checkpoint")
+    landed_so_far = read_all(spark, f"{out}/notifications", "delivery_id string, event_id bigint, received_at timestamp_ntz, "
+                                                            "status string, severity string, alertname string, batch_id bigint")
+    return E.bursts(E.first_of_delivery(landed_so_far), quiet)
+
+
 def event_stream_scan(spark: SparkSession, landed: str, out: str, glob: str | None = None,
                       max_files_per_trigger: int | None = None, source: str = "github",
                       name: str = "example") -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from pelican.operators import events as E
+from pelican.operators.shapes import json_shape
 from pelican.plans import events
 
 from .conftest import data_dir
@@ -110,3 +111,41 @@ def test_alert_steps_are_ordered_and_empty_alerts_set_aside(spark):
 def test_bodies_are_parsed_once(spark, job):
     plan = job(spark, os.path.join(data_dir(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def python_shape(value, path="$"):
+    """Every path below a JSON value with its type, read recursively."""
+    if isinstance(value, dict):
+        return {(path, "object")}.union(*[python_shape(v, f"{path}.{k}") for k, v in value.items()])
+    if isinstance(value, list):
+        return {(path, "array")}.union(*[python_shape(v, path + "[]") for v in value])
+    names = {str: "string", bool: "boolean", int: "integer", float: "number"}
+    return {(path, names.get(type(value), "null"))}
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_schema_report(spark, tmp_path, sample):
+    folder = os.path.join(data_dir(), sample)
+    found, unreadable = {}, set()
+    for r in spark.read.parquet(f"{folder}/webhook_events.parquet").dropDuplicates(["event_id"]).collect():
+        try:
+            shape = python_shape(json.loads(r.body))
+        except (TypeError, ValueError):
+            unreadable.add(r.event_id)
+            continue
+        for field in shape:
+            found.setdefault((r.source, r.event_name, *field), []).append(r.event_id)
+    got = events.webhook_schema_report(spark, folder, str(tmp_path)).collect()
+    assert {tuple(r)[:7] for r in got} == {(*k, len(ids), min(ids), max(ids)) for k, ids in found.items()} and len(got) == len(found)
+    assert {(r.path, r.declared) for r in got if r.declared} == {
+        (path, "integer" if kind == "bigint" else "string") for _, path, kind in E.PR_FIELDS}
+    assert {r.source for r in got if r.declared} == {"github"}
+    assert {r.event_id for r in spark.read.parquet(f"{tmp_path}/set_aside").collect()} == unreadable
+
+
+@pytest.mark.parametrize("text,types", [
+    ("1", {"integer"}), ("-1e2", {"number"}), ("1.0", {"number"}), ("null", {"null"}), ("true", {"boolean"}), ('"1"', {"string"}),
+    ("9" * 5000, {"integer"}), ("NaN", None), ("-Infinity", None), ("{} {}", None), ("", None), (None, None), ('{"a":', None)])
+def test_shape_of_single_values(text, types):
+    shape = json_shape(text)
+    assert (shape and {f["json_type"] for f in json.loads(shape)}) == types
