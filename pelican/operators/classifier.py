@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_md5
-from .ordering import with_position, with_running_sums
+from .ordering import renumbered, with_position, with_running_sums
 
 FEATURES = ("pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi",
             "pedigree", "age")
@@ -272,13 +272,12 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "probability") -
     +Infinity with no positives is added. Rates are NaN when a class is absent.
     """
     run = with_running_sums(_score_counts(df, label, score), [F.col("score").desc()], {"pos": "tp", "neg": "fp"},
-                            name="__i", include_next=["pos", "neg"])
+                            name="__i", include_next=["pos", "neg"], keep_order=True)
     totals = run.agg(F.max("tp").alias("P"), F.max("fp").alias("N")).first()
     P, N = int(totals.P or 0), int(totals.N or 0)
     interior_same = ((F.col("__i") > 1) & F.col("next_pos").isNotNull()
                      & (F.col("next_pos") == F.col("pos")) & (F.col("next_neg") == F.col("neg")))
-    kept = run.where(~interior_same).select(F.col("score").alias("threshold"), "tp", "fp")
-    kept = with_position(kept, [F.col("threshold").desc()], name="__k")
+    kept = renumbered(run.where(~interior_same), "__k").withColumnRenamed("score", "threshold")
     first = kept.sparkSession.createDataFrame([(math.inf, 0, 0, 0)], "threshold double, tp long, fp long, __k long")
     points = first.unionByName(kept.select("threshold", "tp", "fp", "__k"))
 
@@ -334,6 +333,35 @@ def roc_auc_binned(df: DataFrame, label: str = "label", score: str = "probabilit
     return agg.select(F.when(ok, F.col("twice") / (2.0 * F.col("P") * F.col("N"))).alias("auc"))
 
 
+def log_loss(m: Column, label: Column) -> Column:
+    """The loss of a margin for a 0/1 label, without overflow for large margins."""
+    right = F.when(label == 1, m).otherwise(-m)
+    return F.greatest(-right, F.lit(0.0)) + F.log1p(F.exp(-F.abs(right)))
+
+
+def feature_effects(test: DataFrame, stats: dict[str, tuple[float, float]], coefs: dict[str, float], seed: int = 42,
+                    label: str = LABEL, row_id: str = ROW_ID) -> DataFrame:
+    """``feature, base_loss, shuffled_loss``: the mean loss, and that with one feature's values dealt anew.
+
+    The k-th row by ``row_id`` takes the value of the k-th row by an MD5 of seed, feature and row id. All
+    features are dealt out in one global order, so there is one sort for them all.
+    """
+    features = list(stats)
+    n = test.count()
+    scaled = scale(test.withColumn("__values", F.array(*[F.col(f).cast("double") for f in features])), stats, keep=(row_id, label, "__values"))
+    base = with_position(scaled.withColumn("__m", margin({f: coefs[f] for f in features}, coefs["intercept"]))
+                         .select(row_id, label, "__values", "__m"), [F.col(row_id)], name="__k")
+    dealt = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.md5(F.concat(F.lit(f"{seed}:{f}:"), F.col(row_id).cast("string")).cast("binary")).alias("h"),
+                                         F.col(f).cast("double").alias("taken")) for i, f in enumerate(features)]))
+    other = with_position(test.select(row_id, dealt.alias("d")).select(row_id, "d.*"), [F.col("i"), F.col("h"), F.col(row_id)], name="__k")
+    other = other.select("i", "taken", (F.col("__k") - F.col("i") * n).alias("__k"))
+    step = F.get(F.array(*[F.lit(coefs[f] / stats[f][1]) for f in features]), F.col("i"))
+    changed = F.col("__m") + step * (F.col("taken") - F.get("__values", F.col("i")))
+    return (base.join(other, "__k").groupBy("i")
+            .agg(F.avg(log_loss(F.col("__m"), F.col(label))).alias("base_loss"), F.avg(log_loss(changed, F.col(label))).alias("shuffled_loss"))
+            .select(F.get(F.array(*[F.lit(f) for f in features]), F.col("i")).alias("feature"), "base_loss", "shuffled_loss"))
+
+
 def align(labels: DataFrame, predictions: DataFrame, row_id: str = ROW_ID,
           label: str = "label", pred: str = "prediction") -> DataFrame:
     """Pair each labelled row with its prediction by row id, one output row per labelled row.

@@ -33,11 +33,23 @@ def new_entries(requests: DataFrame, store: DataFrame, transform: Callable[[Colu
                           F.col("request_id").alias("computed_by"))
 
 
-def serve(requests: DataFrame, store: DataFrame, computed: DataFrame, key: str = "cache_key") -> DataFrame:
-    """One row per request: its key's stored output; a hit unless this request computed it."""
-    stored = store.groupBy(key).agg(F.first("output").alias("output"))
-    made = computed.select(key, "computed_by")
-    joined = requests.join(stored, key, "left").join(made, key, "left")
+def serve(requests: DataFrame, store: DataFrame, computed: DataFrame, key: str = "cache_key",
+          hot_rows: int = 1_000_000) -> DataFrame:
+    """One row per request: its key's stored output; a hit unless this request computed it.
+
+    A key with more than ``hot_rows`` requests (or a thousandth of them all, if that is more) is
+    dealt out to several tasks. At most a thousand keys can be that frequent, so their list is small.
+    """
+    made = computed.select(key, F.lit(None).cast("string").alias("output"), "computed_by")
+    answers = (store.select(key, "output", F.lit(None).cast("long").alias("computed_by")).unionByName(made)
+               .groupBy(key).agg(F.first("output", ignorenulls=True).alias("output"), F.max("computed_by").alias("computed_by")))
+    room = max(hot_rows, requests.count() // 1000)
+    hot = requests.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > room).select(key, F.ceil(F.col("n") / room).alias("shares"))
+    hot = F.broadcast(hot)
+    share = F.coalesce(F.pmod(F.xxhash64("request_id"), F.col("shares")), F.lit(0))
+    dealt = requests.join(hot, key, "left").withColumn("share", share)
+    copied = answers.join(hot, key, "left").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("shares", F.lit(1)) - 1)))
+    joined = dealt.drop("shares").join(copied.drop("shares"), [key, "share"], "left")
     hit = F.coalesce(F.col("computed_by") != F.col("request_id"), F.lit(True))
     return joined.select("request_id", key, hit.alias("hit"), "output")
 

@@ -74,12 +74,13 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos",
 
 def with_running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, str],
                       name: str | None = None, partitions: int | None = None,
-                      include_next: Sequence[str] = ()) -> DataFrame:
+                      include_next: Sequence[str] = (), keep_order: bool = False) -> DataFrame:
     """Add inclusive running sums over the global ``order``.
 
     ``sums`` maps an input column to the name of its running sum. ``name`` adds the 1-based
     position. ``include_next`` names columns whose value in the following row (in the global
-    order) is added as ``next_<col>``, null on the last row.
+    order) is added as ``next_<col>``, null on the last row. With ``keep_order`` the rows keep what
+    ``renumbered`` needs.
     """
     ranged = _ranged(df, order, partitions)
     within = Window.partitionBy(_PART).orderBy(*order, F.col(_TIE))
@@ -106,6 +107,16 @@ def with_running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, st
     for c in include_next:
         out = out.withColumn(f"next_{c}", F.when(F.col(_LOCAL) == F.col("__size"), F.col(f"__next_{c}"))
                                            .otherwise(F.col(f"__lead_{c}")))
-    drop = [_TIE, _PART, _LOCAL, _OFFSET, "__size"] + [f"__run_{s}" for s in sums] + [f"__off_{s}" for s in sums]
+    drop = [_TIE, _OFFSET, "__size"] + ([] if keep_order else [_PART, _LOCAL]) + [f"__run_{s}" for s in sums] + [f"__off_{s}" for s in sums]
     drop += [f"__lead_{c}" for c in include_next] + [f"__next_{c}" for c in include_next]
     return out.drop(*drop)
+
+
+def renumbered(df: DataFrame, name: str = "pos") -> DataFrame:
+    """Number the rows left of a result of ``with_running_sums(keep_order=True)``, without sorting all again."""
+    within = Window.partitionBy(_PART).orderBy(_LOCAL)
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
+               .select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET)))
+    return (df.withColumn(name, F.row_number().over(within)).join(F.broadcast(offsets), _PART)
+            .withColumn(name, (F.col(name) + F.col(_OFFSET)).cast("long")).drop(_PART, _LOCAL, _OFFSET))

@@ -65,6 +65,11 @@ def manifest_tag_rewrite(spark: SparkSession, tables_dir: str, new_tag: str = "v
     return table.select("manifest_id", "replaced", "text")
 
 
+def deployment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images added, changed or removed in every version of a deployment manifest."""
+    return M.image_changes(read_table(spark, tables_dir, "manifests"))
+
+
 def random_int_column(spark: SparkSession, tables_dir: str, lo: int = 1, hi: int = 100,
                       seed: int = 42) -> DataFrame:
     """A repeatable whole number in [lo, hi] per run id, and the coin side it gives."""

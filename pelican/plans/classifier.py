@@ -138,6 +138,17 @@ def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(list(coefs.items()), "term string, coefficient double")
 
 
+def feature_effects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much worse the classifier predicts the test rows when one feature is scrambled."""
+    out = out_dir or fresh_dir(spark, "feature-effects")
+    save_stage(split_patients(spark, tables_dir), f"{out}/split")
+    split = load_stage(spark, f"{out}/split")
+    train = split.where(F.col("split") == "train")
+    stats = C.stats_dict(C.scaler_fit(train))
+    coefs = C.coefficients(C.logistic_fit(C.scale(train, stats, keep=(C.LABEL,))))
+    return C.feature_effects(split.where(F.col("split") == "test"), stats, coefs)
+
+
 def train_classifier(spark: SparkSession, patients: DataFrame, out: str, seed: int = 42,
                      test: float = 0.2) -> DataFrame:
     """Split, scale, fit, predict and evaluate, keeping every stage under ``out``.

@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from pelican.functions.numbers import numeral_equals
 from pelican.operators import checks as K
+from pelican.operators import memo
 from pelican.plans import checks
 
 from .conftest import data_dir
@@ -111,3 +113,22 @@ def test_fan_out_parts_double_and_total(spark):
     mapped = P.map_parts(made.withColumn("valid", F.lit(True)))
     assert sorted(r.part_id for r in mapped.collect()) == sorted(str(i) for i in range(10))
     assert P.total(mapped).first().total == 110
+
+
+def test_hot_cache_keys_are_dealt_out(spark):
+    # Made-up requests: one key has most of them, one is new, one is stored twice over.
+    requests = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(500)], "request_id long, cache_key string")
+    store = spark.createDataFrame([("hot", "H"), ("k0", "zero"), ("k1", "one"), ("k2", "two"), ("k2", "two")], "cache_key string, output string")
+    store = store.unionByName(spark.createDataFrame([("k3", "three")], "cache_key string, output string"))
+    computed = spark.createDataFrame([("k3", 3)], "cache_key string, computed_by long")
+    outputs = {"hot": "H", "k0": "zero", "k1": "one", "k2": "two", "k3": "three"}
+    want = {(i, k, i != 3, outputs.get(k)) for i, k in ((r.request_id, r.cache_key) for r in requests.collect())}
+    for hot_rows in (20, 10**6):
+        got = memo.serve(requests, store, computed, hot_rows=hot_rows).collect()
+        assert len(got) == 500 and {tuple(r) for r in got} == want
+
+
+@pytest.mark.parametrize("expected,equal", [("8", True), ("8.0", True), ("+8", True), ("9", False), (" 8 ", None), ("8\n", None), ("", None), (None, None)])
+def test_expected_values_are_read_as_written(spark, expected, equal):
+    df = spark.createDataFrame([(expected,)], "e string").select(numeral_equals("e", F.lit(8).cast("decimal(38,0)")).alias("equal"))
+    assert df.first().equal is equal

@@ -213,3 +213,31 @@ def test_penalty_search_needs_both_classes_outside_each_fold(spark):
     rows = spark.createDataFrame([(float(i), i % 2, 0 if i % 2 else i % 5) for i in range(20)], "x double, outcome int, fold int")
     with pytest.raises(ValueError, match="lack a class"):
         C.penalty_losses(rows, [1.0], features=("x",))
+
+
+def test_feature_effects_match_plain_scrambling(spark):
+    folder = os.path.join(data_dir(), "sf0.01")
+    rows = classifier.split_patients(spark, folder).toPandas()
+    train, test = (rows[rows.split == part].sort_values("row_id").reset_index() for part in ("train", "test"))
+    names = list(C.FEATURES)
+    x, mean, std = train[names].to_numpy(float), train[names].mean().to_numpy(float), train[names].std(ddof=0).to_numpy(float)
+    w = newton_logistic((x - mean) / std, train[C.LABEL].to_numpy(float))
+
+    def loss(values):
+        margins = w[0] + (values - mean) / std @ w[1:]
+        return np.mean(np.logaddexp(0, np.where(test[C.LABEL] == 1, -margins, margins)))
+
+    values = test[names].to_numpy(float)
+    got = {r.feature: r for r in classifier.feature_effects(spark, folder).collect()}
+    assert set(got) == set(names)
+    for i, name in enumerate(names):
+        order = sorted(range(len(test)), key=lambda k: (hashlib.md5(f"42:{name}:{test.row_id[k]}".encode()).hexdigest(), test.row_id[k]))
+        scrambled = values.copy()
+        scrambled[:, i] = values[order, i]
+        assert (got[name].base_loss, got[name].shuffled_loss) == pytest.approx((loss(values), loss(scrambled)), abs=1e-6)
+
+
+def test_loss_of_large_margins(spark):
+    rows = spark.createDataFrame([(m, y) for m in (-800.0, -1.0, 0.0, 3.0, 800.0) for y in (0, 1)], "m double, y int")
+    for r in rows.select("m", "y", C.log_loss(F.col("m"), F.col("y")).alias("loss")).collect():
+        assert r.loss == pytest.approx(np.logaddexp(0, -r.m if r.y else r.m))
