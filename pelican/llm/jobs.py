@@ -70,11 +70,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability that a document is toxic, learned from four fifths of the labelled ones."""
+    """Probability that a document is toxic, learned from up to 50,000 of four fifths of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(language.remainder("doc_id", 5) == 0, F.lit(False))
     labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.score_toxicity(docs, docs.join(labels, "doc_id")).select(
+    return toxicity.score_toxicity(docs, toxicity.labelled_texts(docs, labels)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

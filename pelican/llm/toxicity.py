@@ -83,6 +83,18 @@ def toxic_stems(labelled: DataFrame) -> dict[str, float]:
     return {row["stem"]: row["weight"] for row in rows}
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id: str = "doc_id", most: int = 50_000) -> DataFrame:
+    """``docs`` joined with about ``most`` of the rows in ``labels``, all if there are fewer.
+
+    Labelled rows are picked by a hash of their id before any text is read. They are few enough to
+    go to every task, so no text is moved that isn't picked.
+    """
+    labels = labels.where(F.col(id).isNotNull()).distinct()
+    share = min(1.0, most / max(1, labels.count()))
+    picked = labels.where(F.pmod(F.xxhash64(id), F.lit(10**12)) < 10**12 * share)
+    return docs.join(F.broadcast(picked), id)
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, id: str = "doc_id", text: str = "text",
                    sample: int = 20_000, given: list[str] = INSULTS) -> DataFrame:
     """``doc_id, score`` for every row of ``docs``: the probability (0 to 1) that its text is toxic.
