@@ -80,10 +80,16 @@ class Router:
         return self._softmax(np.maximum(vectors @ self.weights[0], 0) @ self.weights[1])
 
 
+def halvings_for(rows: int, sampled: int) -> int:
+    """How often to halve: 32 parts or more, of about 50,000 rows; each with 20 sampled rows to learn from."""
+    return max(0, min(max(5, (rows // 50_000).bit_length()), (sampled // 20).bit_length() - 1))
+
+
 def learn_router(sample: np.ndarray, halvings: int, neighbours: int = 20) -> Router | None:
-    """A router for ``2 ** halvings`` parts, or None if the sample is too small to cut."""
-    if halvings < 1 or len(sample) < 20 * 2**halvings:
+    """A router for ``2 ** halvings`` parts, or None for a single part."""
+    if halvings < 1:
         return None
+    neighbours = min(neighbours, len(sample) - 1)
     unit = (sample / np.linalg.norm(sample, axis=1, keepdims=True)).astype(np.float32)
     graph = neighbour_graph(unit, neighbours)
     part = balanced_parts(graph, halvings)
@@ -98,12 +104,13 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id: str = "vec_id", vector: str = "embedding",
-            halvings: int = 5, reach: float = 0.93, sample: int = 10_000, block: int = 8_000) -> DataFrame:
+            reach: float = 0.93, sample: int = 10_000, block: int = 8_000) -> DataFrame:
     """The ``k`` nearest rows found for every query: ``query_id, rank, <id>, score``.
 
     ``score`` is the cosine in double precision. Ranks count from 1, ties go to the smaller id, and
     a row with the query's own id is no candidate. Every row is indexed; only the router is fitted
-    to a ``sample`` of that many distinct vectors. Queries with one id are one query. Vectors that
+    to a ``sample`` of that many distinct vectors. Queries with one id are one query, with the vector
+    that comes first in order. Vectors that
     are null, zero or hold a null or non-finite component take no part, nor do those whose length
     isn't the most common one. Null ids take no part either. Empty tables give an empty result.
     """
@@ -123,8 +130,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id: str = "vec_i
     size, rows = (common["size"], common["count"]) if common else (0, 0)
     base = base.where(F.size("v") == size)
     picked = base.orderBy(F.xxhash64("v"), "v").limit(sample).select("v").toArrow()["v"]
-    router = learn_router(_matrix(picked), halvings) if rows else None
-    parts = 2**halvings if router else 1
+    halvings = halvings_for(rows, len(picked))
+    router, parts = learn_router(_matrix(picked), halvings) if rows else None, 2**halvings
     sent = vectors.sparkSession.sparkContext.broadcast(router)
 
     def route(share: float, spread: bool):
@@ -145,13 +152,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id: str = "vec_i
 
     id_type = vectors.schema[id].dataType.simpleString()
     blocks = max(1, -(-rows // (parts * block)))
-    asked = usable(queries).where(F.size("v") == size).dropDuplicates(["id"])
-    query_blocks = max(1, -(-asked.count() // block))
+    asked = usable(queries).where(F.size("v") == size).groupBy("id").agg(F.min("v").alias("v"))
+    sought = stored(asked.mapInArrow(route(reach, True), f"id {id_type}, v array<double>, part int"), "queries")
+    # A part's vectors are copied once per block of the queries that come to it, and dropped if none does.
+    asking = sought.groupBy("part").agg(F.ceil(F.count("*") / block).cast("int").alias("query_blocks"))  # one row per part
     placed = (base.select("ids", "v").mapInArrow(route(0, False), f"ids array<{id_type}>, v array<double>, part int")
               .withColumn("block", F.pmod(F.xxhash64("v"), F.lit(blocks)).cast("int"))
-              .withColumn("of", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
-    sought = (asked.mapInArrow(route(reach, True), f"id {id_type}, v array<double>, part int")
-              .withColumn("of", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
+              .join(F.broadcast(asking), "part")
+              .withColumn("of", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1))).drop("query_blocks"))
+    sought = (sought.join(F.broadcast(asking), "part")
+              .withColumn("of", F.pmod(F.xxhash64("id"), F.col("query_blocks")).cast("int")).drop("query_blocks")
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:

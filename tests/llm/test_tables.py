@@ -68,7 +68,7 @@ def test_nearest_vectors_match_a_full_search(spark):
     vectors += [(3000 + i, vectors[0][1]) for i in range(40)]  # copies of one vector
     odd = [(9000, None), (9001, [0.0] * 16), (9002, [float("nan")] * 16), (9003, [1.0, 2.0]), (9004, [None] * 16)]
     df = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>")
-    got = neighbours.nearest(df, df.where("vec_id % 50 = 0"), halvings=3).collect()
+    got = neighbours.nearest(df, df.where("vec_id % 50 = 0")).collect()
     ids = np.array([i for i, _ in vectors])
     matrix = np.array([v for _, v in vectors])
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
