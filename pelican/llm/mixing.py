@@ -59,7 +59,7 @@ def source_targets(sizes: DataFrame, share: float, limit: float, weights: Sequen
 
 def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source", share: float = 1.5,
         limit: int = 2, weights: Sequence[float] = (5, 2, 1), block: int = 512, shard_slots: int = 4096,
-        seed: int = 7) -> tuple[DataFrame, DataFrame]:
+        seed: int = 7, key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The documents' sizes, and the mix as spans of their words.
 
     Returns two tables. Sizes: ``row`` (a number for each input row), ``doc_id, size, source_size,
@@ -68,9 +68,10 @@ def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "
 
     Words are runs without white space; null and empty texts have none and give no spans. Null is a
     source of its own. Repeated rows and ids are separate documents. Equal input rows with equal
-    ``seed`` give equal totals; an empty table gives two empty ones. Other columns are ignored.
+    ``seed`` give equal totals; an empty table gives two empty ones. Other columns are ignored,
+    except ``key``: if it is given, its values stand for the ids in the sizes.
     """
-    sizes = stored(docs.select(F.col(id).alias("doc_id"), F.col(source).alias("source"),
+    sizes = stored(docs.select(F.col(key or id).alias("doc_id"), F.col(source).alias("source"),
                                F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                                F.xxhash64(F.lit(seed), F.col(id), F.col(text)).alias("place"))
                    .withColumn("row", F.monotonically_increasing_id()), "sizes")
@@ -103,13 +104,14 @@ def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "
     shards = max(1, -(-total // shard_slots))
     key = F.xxhash64(F.lit(seed), "number", "turn")
     slots = (turns.withColumn("part", F.explode(F.expr("sequence(0L, (slots - 1) div 10000)")))
-             .repartition("number", "turn", "part")
+             .repartition(int(max(1, min(total // 20_000, 10_000))), "number", "turn", "part")  # a given count isn't merged again
              .withColumn("i", F.explode(F.expr("sequence(part * 10000, least(part * 10000 + 9999, slots - 1))")))
              .select("number", "turn", F.xxhash64(key, "i").alias("slot"),
                      F.when(F.col("i") < F.col("full"), permuted(F.col("i"), F.col("full"), key)).otherwise(F.col("i")).alias("block"),
                      F.least(F.lit(block), F.col("goal") - F.col("i") * block).alias("take"))
              .withColumn("shard", F.pmod("slot", F.lit(shards))))
-    spans = (slots.join(pieces, ["number", "block"]).where("take > offset")
+    # Both sides grow with the corpus, though the slots look few before they are made.
+    spans = (slots.hint("merge").join(pieces, ["number", "block"]).where("take > offset")
              .select("shard", "slot", "row", "turn", "start", F.least(F.col("words"), F.col("take") - F.col("offset")).alias("words")))
     return known.select("row", "doc_id", "size", "source_size", "target"), spans
 
@@ -122,14 +124,19 @@ def mix_totals(docs: DataFrame, **options) -> DataFrame:
                                                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, text: str = "text", row: str | None = None, **options) -> DataFrame:
     """The mix as documents: a row for each turn in which the mix takes words of a document.
 
     A document taken whole keeps its exact text; of others the taken words stay, in order, with the
-    white space before them. ``n_chars``, if there is such a column, is counted anew.
+    white space before them. ``n_chars``, if there is such a column, is counted anew. ``row`` names a
+    column that tells all rows apart however often they are read; it is left out of the result.
+    Without it a numbered copy of ``docs`` is stored.
     """
-    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
-    sizes, spans = mix(rows.withColumn("__id", F.col("__row")), id="__id", text=text, **options)
+    if row:
+        rows = docs.withColumnRenamed(row, "__row")
+    else:
+        rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    sizes, spans = mix(rows, text=text, key="__row", **options)
     taken = (spans.join(sizes.select("row", F.col("doc_id").alias("__row"), "size"), "row")
              .groupBy("__row", "turn").agg(F.sum("words").alias("__taken"), F.first("size").alias("__size"),
                                            F.sort_array(F.collect_list(F.struct("start", "words"))).alias("__spans")).drop("turn"))
@@ -138,4 +145,4 @@ def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame
     out = rows.join(taken, "__row").withColumn(text, F.when(F.col("__taken") == F.col("__size"), F.col(text)).otherwise(cut))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns if c != row])
