@@ -36,3 +36,19 @@ def exact_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", salts:
     return (rows.select("doc_id", "digest", F.md5("text").alias("check"), F.sha2("text", 256).alias("text_sha256"))
             .join(winners, ["digest", "check"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+
+
+def distinct_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", salts: int = 16) -> DataFrame:
+    """One whole row of ``docs`` for each text: one with the largest id, or with none if no row has one.
+
+    Texts are merged as in ``exact_groups``, but the row that stays travels with its text, so texts
+    need no further join. Null and empty texts are equal. Of rows with equal text and id any one stays.
+    """
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    whole, part = F.col(f"`{text}`"), F.spark_partition_id() % salts
+    rows = docs.select(F.coalesce(whole, F.lit("")).alias("text"), F.struct(F.col(f"`{id}`").alias("id")).alias("place"),
+                       F.struct(whole.isNull().alias("none"), F.struct(*others).alias("rest")).alias("row"))
+    last = F.max_by("row", "place").alias("row")
+    merged = (rows.withColumn("digest", F.sha2("text", 256)).groupBy("digest", part.alias("salt"), "text").agg(F.max("place").alias("place"), last)
+              .groupBy("digest", "text").agg(last))
+    return merged.select(*[(F.when(~F.col("row.none"), F.col("text")) if c == text else F.col(f"row.rest.`{c}`")).alias(c) for c in docs.columns])
