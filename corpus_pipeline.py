@@ -6,11 +6,12 @@ lost executor or a failed stage costs no earlier work.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelican.llm.bpe import decode, encode, read_vocabulary
-from pelican.llm.exact_dedup import exact_groups
+from pelican.llm.exact_dedup import distinct_texts
 from pelican.llm.language import label_languages, learn_languages
 from pelican.llm.mixing import mixed_documents
 from pelican.llm.near_dedup import near_duplicates
@@ -24,28 +25,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return label_languages(whole, learn_languages(docs), spans=False).where("lang_pred <> 'und'").select("document.*")
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, stored so that it stays the same."""
-    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+def placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, which tells all rows apart and stays the same whenever they are read.
 
-
-def without(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Numbered ``rows`` without those that ``groups`` does not keep, and without the numbers."""
-    dropped = groups.where(~F.col("kept")).select("doc_id.__row")
-    return rows.join(dropped, "__row", "left_anti").drop("__row")
+    Rows of Parquet files have such a place already. Others are stored first.
+    """
+    try:
+        return docs.withColumn("__row", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+    except AnalysisException:
+        return placed(stored(docs, "rows"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each text: one with the largest id, or with none if no row has one."""
-    rows = numbered(docs)
-    return without(rows, exact_groups(rows.select(F.struct("doc_id", "__row").alias("doc_id"), "text")))
+    return distinct_texts(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near copies: one with the smallest id, or with none if no row has one."""
-    rows = numbered(docs)
+    rows = placed(docs)
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__row")
-    return without(rows, near_duplicates(rows.select(place.alias("doc_id"), "text")))
+    groups = near_duplicates(rows.select(place.alias("doc_id"), "text"))
+    return rows.join(groups.where(~F.col("kept")).select("doc_id.__row"), "__row", "left_anti").drop("__row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document taken twice makes two rows with its id.
     """
-    return mixed_documents(docs)
+    return mixed_documents(placed(docs), row="__row")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
