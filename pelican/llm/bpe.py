@@ -4,6 +4,10 @@ The symbols of all new words of a batch lie in one flat array. In each round the
 neighbouring pairs are found by binary search over the sorted pair keys, and every word merges its
 lowest-ranked pair wherever it stands. Rounds end when no word has a pair left to merge. Pieces of text
 met before are looked up, and the token ids of whole texts are gathered from those of their pieces.
+
+A long word also merges every pair that ranks lowest within the length of the longest token around
+it. Nothing further away can reach that pair before its turn, since the parts of a token are always
+merged before the token itself. So the number of rounds doesn't grow with the length of a word.
 """
 
 from __future__ import annotations
@@ -43,6 +47,21 @@ class _Numbers(dict):
         return number
 
 
+def lowest_near(values: np.ndarray, reach: int) -> np.ndarray:
+    """The least of the values at most ``reach`` places away from each, itself included.
+
+    Every such window covers the end of one block and the start of the next, whose running minima
+    are known.
+    """
+    width = 2 * reach + 1
+    blocks = np.full((len(values) // width + 2) * width, _NONE)
+    blocks[reach:reach + len(values)] = values
+    blocks = blocks.reshape(-1, width)
+    onward = np.minimum.accumulate(blocks, axis=1).reshape(-1)
+    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
+    return np.minimum(back[:len(values)], onward[width - 1:width - 1 + len(values)])
+
+
 class Vocabulary:
     """Merges, tokens and splitting rules read from the JSON text of a ``tokenizers`` BPE file.
 
@@ -72,6 +91,7 @@ class Vocabulary:
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
         self.made = np.array([ids[a + b] for a, b in pairs], np.int64)
+        self.reach = max(len(token.removesuffix(suffix)) for token in ids)
         self.cached_words = cached_words
         self._forget()
 
@@ -80,6 +100,13 @@ class Vocabulary:
         self.lengths = np.zeros(0, np.int64)
         self.flat = np.zeros(0, np.int32)
 
+    def _ranks(self, symbol: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The ranks of the pairs that begin ``at`` these places; no pair spans two words."""
+        after = np.minimum(at + 1, len(symbol) - 1)
+        pair = symbol[at] << 32 | symbol[after]
+        found = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+        return np.where((self.keys[found] == pair) & (word[at] == word[after]) & (after > at), self.order[found], _NONE)
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all ``words`` end to end, and how many each has. Words are not empty."""
         sizes = np.array([len(w) for w in words], np.int64)
@@ -87,26 +114,31 @@ class Vocabulary:
         symbol, word = self.inner[data], np.repeat(np.arange(len(words)), sizes)
         ends = np.cumsum(sizes) - 1
         symbol[ends] = self.last[data[ends]]
+        rank = self._ranks(symbol, word, np.arange(len(symbol)))
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbol):
-            pair = symbol[:-1] << 32 | symbol[1:]
-            at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
-            rank = np.full(len(symbol), _NONE)
-            rank[:-1] = np.where((self.keys[at] == pair) & (word[:-1] == word[1:]), self.order[at], _NONE)
             first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-            lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(word))))
+            left = np.diff(np.append(first, len(word)))
+            lowest = np.repeat(np.minimum.reduceat(rank, first), left)
             over = lowest == _NONE
             if over.any():
                 done.append((word[over], symbol[over]))
-            place = np.flatnonzero((rank == lowest) & ~over)
-            # In a run such as "aaa" the pairs overlap: take every other one from the left.
+            if left.max() > 2 * self.reach:
+                lowest = np.maximum(lowest, lowest_near(rank, self.reach))
+            place = np.flatnonzero((rank <= lowest) & (rank < _NONE))
+            # In a run such as "aaa" the pairs overlap: take every other one from the left. A run
+            # whose left end has to wait waits as a whole.
             fresh = np.concatenate([[True], np.diff(place) != 1])[:len(place)]
             run = np.maximum.accumulate(np.where(fresh, np.arange(len(place)), 0))
-            place = place[(np.arange(len(place)) - run) % 2 == 0]
+            waits = (place > 0) & (rank[place - 1] == rank[place])
+            place = place[((np.arange(len(place)) - run) % 2 == 0) & ~waits[run]]
             symbol[place] = self.made[rank[place]]
             keep = ~over
             keep[place + 1] = False
-            symbol, word = symbol[keep], word[keep]
+            changed = np.cumsum(keep)[place] - 1
+            symbol, word, rank = symbol[keep], word[keep], rank[keep]
+            changed = np.concatenate([changed, changed[changed > 0] - 1])
+            rank[changed] = self._ranks(symbol, word, changed)
         if not done:
             return np.zeros(0, np.int32), sizes
         word, symbol = (np.concatenate(parts) for parts in zip(*done))

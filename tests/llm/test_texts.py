@@ -29,6 +29,29 @@ def test_tokens_equal_those_of_the_public_library(odd_docs, no_docs):
     assert bpe.encode(no_docs, vocabulary).count() == 0
 
 
+def test_long_words_get_the_tokens_of_the_public_library():
+    """Made-up words of up to 200,000 letters: syllables, runs of one letter and repeated signs."""
+    from tokenizers import Tokenizer
+
+    vocabulary = bpe.read_vocabulary()
+    known, draw = Tokenizer.from_str(vocabulary), np.random.default_rng(3)
+    parts = ["th", "e", "ing", "s" * 9, "a" * 41, "hahaha", "lo", "😂" * 9, "é", "str"]
+    words = ["".join(parts[i] for i in draw.integers(0, len(parts), n)) for n in [1, 9, 30, 31, 32, 33, 80, 700, 40_000]]
+    words += ["ab" * 5000, "x" + "a" * 5000 + "b", "".join(map(chr, draw.integers(97, 123, 5000)))]
+    ids, counts = bpe.Vocabulary(vocabulary).encode(words)
+    found = np.split(ids, np.cumsum(counts)[:-1])
+    for word, mine in zip(words, found, strict=True):
+        assert mine.tolist() == known.encode(word, add_special_tokens=False).ids
+
+
+def test_least_value_nearby():
+    values = np.random.default_rng(5).integers(0, 50, 400)
+    for n in (1, 2, 7, 400):
+        for reach in (1, 3, 32):
+            near = [values[max(0, i - reach):min(n, i + reach + 1)].min() for i in range(n)]
+            assert bpe.lowest_near(values[:n], reach).tolist() == near
+
+
 def test_mixed_text_gets_a_span_for_each_language(spark, odd_docs, no_docs):
     en, de = "the house and the garden with other things", "der Baum und die Straße nicht über einen"
     ru = "это очень хороший дом"
