@@ -9,11 +9,12 @@ arrival order plays no part.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .changes import state_changes
 from .ordering import with_running_sums
 
 KEYS = ("workflow_name", "run_type", "status")
@@ -77,6 +78,21 @@ def workflow_run_metrics(runs: DataFrame) -> DataFrame:
     return metrics_from_state(group_state(distinct_runs(runs)))
 
 
+def metric_changes(runs: DataFrame, earlier: datetime, later: datetime, kept: timedelta) -> DataFrame:
+    """Metrics that are new, gone or different at ``later``, compared with those at ``earlier``.
+
+    The metrics of a moment cover the runs recorded until then and at most ``kept`` before it, so
+    those of a workflow that no longer runs disappear.
+    """
+    def at(moment: datetime) -> DataFrame:
+        since, until = (F.lit(t).cast("timestamp_ntz") for t in (moment - kept, moment))
+        return workflow_run_metrics(runs.where((F.col("recorded_at") > since) & (F.col("recorded_at") <= until)))
+
+    changes = state_changes(at(earlier), at(later), ["metric", "workflow_name", "run_type", "status"])
+    return changes.select("metric", "workflow_name", "run_type", "status", "change",
+                          F.col("before.value").alias("value_before"), F.col("after.value").alias("value_after"))
+
+
 def outcome_counts(runs: DataFrame) -> DataFrame:
     """Runs per (name, type, status) for Succeeded and Failed runs only."""
     decided = distinct_runs(runs.where(F.col("status").isin(list(DECIDED))))

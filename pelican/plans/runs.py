@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ def recency_filter(spark: SparkSession, tables_dir: str,
     return R.recent(_runs(spark, tables_dir), as_of, seconds)
 
 
+def run_metric_changes(spark: SparkSession, tables_dir: str, earlier: datetime = datetime(2026, 6, 14, 12),
+                       later: datetime = datetime(2026, 6, 15, 12), kept: timedelta = timedelta(days=7)) -> DataFrame:
+    """Run metrics that appeared, vanished or changed within a day, to see what moved on the dashboard."""
+    return R.metric_changes(_runs(spark, tables_dir), earlier, later, kept)
+
+
 def dated_run_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each run under its dated path and list the relative paths."""
     out = out_dir or fresh_dir(spark, "dated-runs")
@@ -103,6 +109,24 @@ UNION ALL
 SELECT 'last_run_gauge', workflow_name, NULL, NULL, CAST(value AS DOUBLE) FROM ({LAST_DECIDED_RUN_SQL})
 """
 
+_DAY_METRICS_SQL = f"""
+WITH workflow_runs AS (SELECT * FROM main.workflow_runs
+                       WHERE recorded_at > TIMESTAMP '{{since}}' AND recorded_at <= TIMESTAMP '{{until}}')
+{RUN_METRICS_SQL}
+"""
+
+MOVED_METRICS_SQL = f"""
+SELECT coalesce(b.metric, a.metric) AS metric, coalesce(b.workflow_name, a.workflow_name) AS workflow_name,
+       coalesce(b.run_type, a.run_type) AS run_type, coalesce(b.status, a.status) AS status,
+       CASE WHEN b.metric IS NULL THEN 'added' WHEN a.metric IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.value AS value_before, a.value AS value_after
+FROM ({_DAY_METRICS_SQL.format(since="2026-06-07 12:00:00", until="2026-06-14 12:00:00")}) b
+FULL JOIN ({_DAY_METRICS_SQL.format(since="2026-06-08 12:00:00", until="2026-06-15 12:00:00")}) a
+ON (a.metric, a.workflow_name, coalesce(a.run_type, ''), coalesce(a.status, ''))
+ = (b.metric, b.workflow_name, coalesce(b.run_type, ''), coalesce(b.status, ''))
+WHERE b.value IS DISTINCT FROM a.value
+"""
+
 RECENT_RUNS_SQL = f"""
 SELECT run_id, workflow_name, finished_at,
        (epoch_ms(TIMESTAMP '2026-06-15 12:00:00') - epoch_ms(finished_at)) // 1000 AS age_s
