@@ -101,3 +101,21 @@ SELECT manifest_id, CAST(len(regexp_extract_all(text, 'v[0-9]+\\.[0-9]+\\.[0-9]+
        regexp_replace(text, 'v[0-9]+\\.[0-9]+\\.[0-9]+', 'v9.9.9', 'g') AS text
 FROM manifests
 """
+
+IMAGE_CHANGES_SQL = """
+WITH l AS (SELECT manifest_id, k, trim(string_split(text, chr(10))[k], ' ') AS line
+           FROM manifests, range(1, 1 + CAST(len(string_split(text, chr(10))) AS BIGINT)) AS r(k)),
+n AS (SELECT manifest_id, k, CASE WHEN line LIKE '- name: %' THEN trim(substr(line, 9), ' ') END AS name,
+             CASE WHEN line LIKE 'image: %' THEN trim(substr(line, 8), ' ') END AS image FROM l),
+o AS (SELECT manifest_id, k, image, last_value(name IGNORE NULLS) OVER (PARTITION BY manifest_id ORDER BY k) AS container FROM n),
+i AS (SELECT manifest_id, container, arg_max(image, k) AS image FROM o
+      WHERE image IS NOT NULL AND container IS NOT NULL GROUP BY manifest_id, container),
+v AS (SELECT manifest_id, repo, path, committed_at,
+             lag(manifest_id) OVER (PARTITION BY repo, path ORDER BY committed_at, manifest_id) AS earlier FROM manifests),
+c AS (SELECT v.manifest_id, container, image AS new_image, NULL AS old_image FROM v JOIN i USING (manifest_id)
+      UNION ALL SELECT v.manifest_id, container, NULL, image FROM v JOIN i ON i.manifest_id = v.earlier),
+m AS (SELECT manifest_id, container, max(old_image) AS old_image, max(new_image) AS new_image FROM c GROUP BY manifest_id, container)
+SELECT manifest_id, container, repo, path, committed_at,
+       CASE WHEN old_image IS NULL THEN 'added' WHEN new_image IS NULL THEN 'removed' ELSE 'changed' END AS change, old_image, new_image
+FROM m JOIN v USING (manifest_id) WHERE old_image IS DISTINCT FROM new_image
+"""

@@ -282,3 +282,17 @@ SELECT fingerprint, starts_at, min(alertname) AS alertname, min(instance) AS ins
        (epoch_us(max(ended)) - epoch_us(starts_at)) // 1000000 AS duration_s
 FROM f WHERE fingerprint IS NOT NULL AND starts_at IS NOT NULL GROUP BY fingerprint, starts_at
 """
+
+ALERT_BURSTS_SQL = f"""
+WITH d AS (SELECT received_at, CASE WHEN json_valid(body) THEN body END AS body FROM webhook_events
+           WHERE source = 'alertmanager' AND event_name = 'notify'
+           QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY event_id) = 1),
+f AS (SELECT received_at, {_typed('$.commonLabels.alertname')} AS alertname, {_typed('$.commonLabels.severity')} AS severity
+      FROM d WHERE {_IS_OBJECT} AND {_typed('$.status')} = 'firing'),
+q AS (SELECT *, coalesce(received_at > lag(received_at) OVER (PARTITION BY alertname ORDER BY received_at) + INTERVAL 1 HOUR, true) AS opens
+      FROM f WHERE alertname IS NOT NULL),
+b AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY alertname ORDER BY received_at RANGE UNBOUNDED PRECEDING) AS burst FROM q)
+SELECT alertname, min(received_at) AS started_at, max(received_at) AS last_at, count(*) AS notifications,
+       count(*) FILTER (WHERE severity = 'critical') AS critical
+FROM b GROUP BY alertname, burst
+"""

@@ -166,3 +166,11 @@ SELECT workflow_name, arg_min(run_id, (finished_at, run_id)) AS first_run_id, mi
        (epoch_us(next_success[1]) - epoch_us(min(finished_at))) / 1e6 AS down_s
 FROM n WHERE status = 'Failed' GROUP BY workflow_name, next_success
 """
+
+FAILURE_RATES_SQL = f"""
+WITH w AS (SELECT workflow_name, status, date_trunc('hour', finished_at) - to_hours(CAST(k AS INTEGER)) AS window_start
+           FROM ({_DISTINCT_RUNS_SQL}), range(24) AS r(k) WHERE status IN ('Succeeded', 'Failed'))
+SELECT workflow_name, CAST(window_start AS TIMESTAMP) AS window_start, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'Failed') AS failed, count(*) FILTER (WHERE status = 'Failed') / count(*) AS failure_rate
+FROM w GROUP BY workflow_name, window_start
+"""
