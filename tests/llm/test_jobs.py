@@ -64,6 +64,30 @@ def test_licence_phrases(spark, folder):
     assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) for r in got)
 
 
+def test_mix_follows_the_weights_of_sources(spark, folder):
+    docs = [(r.doc_id, r.source, len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")))
+            for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text").collect()]
+    sources = sorted({source for _, source, _ in docs}, key=lambda source: (source is None, source or ""))
+    sizes = {source: sum(n for _, at, n in docs if at == source) for source in sources}
+    weights = {source: (5, 2, 1)[i % 3] for i, source in enumerate(sources)}
+    left, targets, free = 1.5 * sum(sizes.values()), {}, set(sources)
+    while free:
+        share = left / sum(weights[source] for source in free)
+        full = {source for source in free if weights[source] * share > 2 * sizes[source]}
+        targets |= {source: 2 * sizes[source] if source in full else weights[source] * share for source in full or free}
+        left -= sum(2 * sizes[source] for source in full)
+        free = free - full if full else set()
+
+    got = jobs.source_mix(spark, folder).collect()
+    assert sorted(((r.doc_id, r.size, r.source_size, round(r.target, 4)) for r in got), key=str) == sorted(
+        ((i, n, sizes[source], round(float(targets[source]), 4)) for i, source, n in docs), key=str)
+    assert all(0 <= r.taken <= 2 * r.size for r in got)
+    for size, target in {(r.source_size, r.target) for r in got}:
+        alike = [source for source in sources if (sizes[source], round(float(targets[source]), 4)) == (size, round(target, 4))]
+        taken = sum(r.taken for r in got if (r.source_size, r.target) == (size, target))
+        assert abs(taken - len(alike) * target) <= len(alike)
+
+
 def test_mix_and_copies_cover_every_document(spark, folder):
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
     for job in (jobs.source_mix, jobs.exact_copies, jobs.near_copies, jobs.document_shards, jobs.encode_and_decode):
