Link bike rides across days without joining the rides to themselves (bike_relocations)

Symptom: bike_relocations moved 567 MB through shuffles for 0.06 GB of input and read the rides table twice.
Evidence: the plan built each ride's predecessor from two copies of the rides. Each copy was scanned, freed of repeated ids and shuffled on its own, and a sort-merge join then brought them together.
Fix: with_previous finds the row before within a slice, then links only the first and last rows of the slices, in one pass without a join. Ride times travel as timestamps instead of text. Rows without a key are still left out.
Effect: at 1 GB of input CPU 874 -> 571 s, shuffle 5.88 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.40 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3814 -> 2108 s, shuffle 35.76 -> 18.94 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 2.42 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 604 -> 554 MB; with hot keys, at 1 GB of input CPU 861 -> 513 s, shuffle 5.86 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.40 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,8 +1,8 @@
 """Series read in time: the latest value before a moment, rolling peaks, and a row's predecessor.
 
 One station, bike or file can own a large part of all rows, so no window spans a whole series. A
-series is cut into slices of time. Values that reach over a cut come from one row per slice, or from
-the end of the slice before, which is read again.
+series is cut into slices of time. Values that reach over a cut come from a row or two per slice, or
+from the end of the slice before, which is read again.
 """
 
 from __future__ import annotations
@@ -75,12 +75,17 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], colu
     """Add the row before each one in ``order`` among those with equal ``keys``, as a struct of ``columns``.
 
     It is null for the first row. ``slice`` must rise with ``order``; no task gets more than one slice
-    of a key. ``keys`` hold no nulls.
+    of a key, or the first and last rows of its slices. Rows that lack a key or a slice are left out.
     """
     df = df.withColumn("__slice", slice)
-    row = F.struct(*columns)
-    last = df.groupBy(*keys, "__slice").agg(F.max_by(row, F.struct(*order)).alias("__last"))
-    earlier = last.select(*keys, "__slice", F.lag("__last").over(Window.partitionBy(*keys).orderBy("__slice")).alias("__earlier"))
+    for c in (*keys, "__slice"):
+        df = df.where(F.col(c).isNotNull())
     inside = Window.partitionBy(*keys, "__slice").orderBy(*order)
-    return (df.withColumn(name, F.lag(row).over(inside)).join(earlier, [*keys, "__slice"])
-            .withColumn(name, F.coalesce(name, "__earlier")).drop("__slice", "__earlier"))
+    df = df.withColumns({"__first": F.lag(F.lit(False), 1, True).over(inside), "__last": F.lead(F.lit(False), 1, True).over(inside),
+                         **{f"__{c}": F.lag(c).over(inside) for c in columns}})
+    # The first and last rows of all slices of a key meet again, to link each slice to the one before.
+    df = df.withColumn("__apart", F.when(~F.col("__first") & ~F.col("__last"), F.col("__slice")))
+    ends = Window.partitionBy(*keys, "__apart").orderBy("__slice", "__last")
+    row = F.struct(*[F.when(F.col("__first"), F.lag(c).over(ends)).otherwise(F.col(f"__{c}")).alias(c) for c in columns])
+    return (df.withColumn(name, F.when(~F.col("__first") | (F.row_number().over(ends) > 1), row))
+            .drop("__slice", "__first", "__last", "__apart", *[f"__{c}" for c in columns]))

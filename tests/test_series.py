@@ -113,3 +113,26 @@ def test_previous_row_across_slices(spark):
         want.add((k, t, last.get(k)))
         last[k] = v
     assert {(r.k, r.t, r.previous.v if r.previous else None) for r in got.collect()} == want
+
+
+def test_rows_without_a_key_have_no_place_in_a_series(spark):
+    rows = [("a", 1, None), (None, 2, 5), ("a", 8, 6), (None, 9, 7), ("a", None, 8), ("a", 9, 9), ("a", 30, 1)]
+    got = S.with_previous(spark.createDataFrame(rows, "k string, t int, v int"), ["k"], ["t"], ["v"], F.floor(F.col("t") / 7)).collect()
+    assert {(r.t, r.previous and tuple(r.previous)) for r in got} == {(1, None), (8, (None,)), (9, (6,)), (30, (9,))}
+
+
+def test_relocations_of_copies_and_unknown_bikes_and_stations(spark):
+    columns = "ride_id string, bike_id string, started_at string, ended_at string, start_station_id string, end_station_id string"
+    rides = [("1", "a", "2026-03-01 08:00:00", "2026-03-01 09:00:00", "A", "B"),
+             ("2", "a", "2026-03-01 10:00:00", "2026-03-01 10:30:00", "C", None),
+             ("3", "a", "2026-03-04 10:00:00", "2026-03-04 10:30:00", "D", "B"),
+             ("4", "a", "2026-03-09 10:00:00", "2026-03-09 10:30:00", "C", "C"),
+             ("5", None, "2026-03-01 08:00:00", "2026-03-01 09:00:00", "A", "B"),
+             ("6", None, "2026-03-01 10:00:00", "2026-03-01 11:00:00", "C", "B")]
+    valid = spark.createDataFrame(rides + rides[:4], columns)
+    assert [tuple(r) for r in relocations(valid).collect()] == [("B", "C", 2, 1)]
+
+
+def test_relocations_read_the_rides_once(spark):
+    plan = rides.bike_relocations(spark, os.path.join(data_dir(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and "Join" not in plan
